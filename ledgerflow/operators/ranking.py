@@ -29,7 +29,11 @@ def top_values_per_group(
     order = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.partitionBy(*groups).orderBy(order)
     kept = distinct.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k).drop("_rank")
-    return df.join(kept, on=[*groups, value], how="left_semi")
+    kept = kept.select(*[F.col(c).alias(f"_k_{c}") for c in [*groups, value]])
+    cond = F.col(f"_k_{value}") == F.col(value)
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_k_{g}"))
+    return df.join(kept, on=cond, how="left_semi")
 
 
 def global_dense_rank(df: DataFrame, value: str, rank_col: str = "rank", descending: bool = True) -> DataFrame:

@@ -24,7 +24,7 @@ def admit_under_quota(
     used: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    quota: int,
+    quota: int | str,
     valid: Column,
 ) -> DataFrame:
     """Mark each request ``_admitted`` when it is valid and among the first ``quota - used`` valid ones of its key.
@@ -33,13 +33,20 @@ def admit_under_quota(
     ``quota`` rows, which Spark plans as a group limit applied on each partition before the shuffle, so a key
     with a third of all requests sends at most ``quota`` rows per partition. The last admitted position per key
     is then joined back as a cutoff.
+
+    ``quota`` may instead name a column of ``used`` holding a per-key capacity (NULL for unlimited); the ranking
+    then covers every valid request of a key, since the limit is no longer a constant.
     """
     req = requests.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
     w = Window.partitionBy(*keys).orderBy(*order)
-    first = (req.where(F.col("_valid")).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= quota)
-             .join(used, list(keys), "left")
-             .where(F.coalesce(F.col("used"), F.lit(0)) + F.col("_rn") <= quota))
+    ranked = req.where(F.col("_valid")).withColumn("_rn", F.row_number().over(w))
+    if isinstance(quota, int):
+        first = (ranked.where(F.col("_rn") <= quota).join(used, list(keys), "left")
+                 .where(F.coalesce(F.col("used"), F.lit(0)) + F.col("_rn") <= quota))
+    else:
+        first = ranked.join(used, list(keys), "left").where(
+            F.col(quota).isNull() | (F.coalesce(F.col("used"), F.lit(0)) + F.col("_rn") <= F.col(quota)))
     cutoff = first.groupBy(*keys).agg(F.max(order_struct).alias("_cut"))
     out = req.join(cutoff, list(keys), "left").withColumn(
         "_admitted", F.col("_valid") & F.coalesce(order_struct <= F.col("_cut"), F.lit(False)))
