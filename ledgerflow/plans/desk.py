@@ -271,3 +271,17 @@ GROUP BY e.id, s.id
 """
 
 
+
+
+def complete_on_close(reports: DataFrame, before: DataFrame, status: DataFrame) -> DataFrame:
+    """Set status 'completed' on reports whose close date went from NULL (in ``before``) to a value.
+
+    ``reports`` is the table after the update, one row per id; ``before`` holds (id, close_date) of the rows
+    as they were. Rows absent from ``before`` are inserts, not updates, and keep their status.
+    """
+    done = status.where(F.col("label") == "completed").agg(F.min("id").alias("_done"))
+    was_open = before.where(F.col("close_date").isNull()).select(F.col("id").alias("_u"))
+    j = (reports.join(was_open, F.col("id") == F.col("_u"), "left")
+         .join(F.broadcast(done), on=F.lit(True), how="left"))
+    updated = F.col("_u").isNotNull() & F.col("close_date").isNotNull()
+    return j.withColumn("status_id", F.when(updated, F.col("_done")).otherwise(F.col("status_id"))).select(*reports.columns)

@@ -1,0 +1 @@
+"""Continuous versions of the report ingestion and the room-service request log."""
