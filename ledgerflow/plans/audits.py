@@ -92,3 +92,79 @@ def lengths(spark: SparkSession, root: str) -> DataFrame:
     frames = [I.audit_lengths(read_table(spark, root, n), n, SPECS[n].key, SPECS[n].lengths)
               for n in AUDITED if SPECS[n].lengths]
     return _union(frames).dropDuplicates(["table", "column", "key"])
+
+
+def _key_sql(key: tuple[str, ...], null_text: bool = False) -> str:
+    parts = [f"coalesce(CAST({k} AS VARCHAR), 'NULL')" if null_text else f"CAST({k} AS VARCHAR)" for k in key]
+    return " || '|' || ".join(parts)
+
+
+def _primary_key_sql() -> str:
+    parts = []
+    for n in AUDITED:
+        key = SPECS[n].key
+        nulls = " OR ".join(f"{k} IS NULL" for k in key)
+        parts.append(f"SELECT '{n}' AS \"table\", {_key_sql(key, True)} AS key, count(*) AS rows FROM {n} "
+                     f"GROUP BY {', '.join(key)} HAVING count(*) > 1 OR {nulls}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _unique_sql() -> str:
+    parts = []
+    for t, c in UNIQUE_COLUMNS:
+        v = f"lower(rtrim({c}))"
+        parts.append(f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", CAST(id AS VARCHAR) AS key, {v} AS value FROM {t} x "
+                     f"WHERE (SELECT count(*) FROM {t} y WHERE lower(rtrim(y.{c})) IS NOT DISTINCT FROM lower(rtrim(x.{c}))) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _foreign_key_sql() -> str:
+    parts = []
+    for n, spec in SPECS.items():
+        for c, (parent, pk) in spec.references.items():
+            parts.append(f"SELECT DISTINCT '{n}' AS \"table\", '{c}' AS \"column\", {_key_sql(spec.key)} AS key FROM {n} x "
+                         f"WHERE {c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pk} = x.{c})")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for n in AUDITED:
+        spec = SPECS[n]
+        for c in spec.required:
+            parts.append(f"SELECT DISTINCT '{n}' AS \"table\", '{c}' AS \"column\", {_key_sql(spec.key)} AS key FROM {n} "
+                         f"WHERE {c} IS NULL")
+    for kind, params in REQUEST_PARAMETERS.items():
+        for p in params:
+            parts.append(f"SELECT DISTINCT 'travel_requests', '{p}', CAST(seq AS VARCHAR) FROM travel_requests "
+                         f"WHERE kind = '{kind}' AND {p} IS NULL")
+    return "\nUNION\n".join(parts)
+
+
+CHECK_RULES_SQL = {
+    "travel_trips": {"book_before_arrival": "book_date < arrival_date", "arrival_before_return": "arrival_date < return_date"},
+    "travel_account_trips": {"luggage_not_negative": "luggage >= 0"},
+    "desk_employees": {"gender": "gender IN ('M', 'F')", "age_not_negative": "age >= 0"},
+    "desk_users": {"gender": "gender IN ('M', 'F')", "age_not_negative": "age >= 0"},
+}
+
+
+def _check_sql() -> str:
+    return "\nUNION\n".join(
+        f"SELECT DISTINCT '{t}' AS \"table\", '{r}' AS rule, {_key_sql(SPECS[t].key)} AS key FROM {t} WHERE NOT ({cond})"
+        for t, rules in CHECK_RULES_SQL.items() for r, cond in rules.items())
+
+
+def _lengths_sql() -> str:
+    return "\nUNION\n".join(
+        f"SELECT DISTINCT '{n}' AS \"table\", '{c}' AS \"column\", {_key_sql(SPECS[n].key)} AS key, "
+        f"CAST(length({c}) AS INTEGER) AS length FROM {n} WHERE length({c}) > {k}"
+        for n in AUDITED for c, k in SPECS[n].lengths.items())
+
+
+PRIMARY_KEYS_SQL = _primary_key_sql()
+UNIQUE_VALUES_SQL = _unique_sql()
+FOREIGN_KEYS_SQL = _foreign_key_sql()
+NOT_NULL_SQL = _not_null_sql()
+CHECKS_SQL = _check_sql()
+LENGTHS_SQL = _lengths_sql()
