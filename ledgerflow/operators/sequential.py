@@ -63,28 +63,41 @@ def fold_balance(
 ) -> DataFrame:
     """Debit ``price`` from the key's balance when the balance covers it, one request at a time in ``order``.
 
-    ``balances`` has (key, balance). Returns the requests with ``_has_account``, ``_admitted`` and
-    ``balance_after`` (the balance after the request, NULL without an account). A NULL price is not admitted.
+    ``balances`` has (key, balance). Returns the requests with ``_start`` (the opening balance), ``_admitted``
+    and ``balance_after`` (the balance after the request, NULL without an account). A NULL price is not admitted.
+
+    The requests are hash-partitioned by key and sorted by (key, order) within each partition, then folded in
+    one pass over the partition's Arrow batches with a single running balance. No group is materialised: a key
+    with a large share of the requests streams through its task, and the sort spills to disk if it must.
     """
     joined = requests.join(balances.select(key, F.col("balance").alias("_start")), key, "left")
     schema = T.StructType(list(joined.schema.fields) + [
         T.StructField("_admitted", T.BooleanType()),
         T.StructField("balance_after", balance_type),
     ])
+    ordered = joined.repartition(key).sortWithinPartitions(key, *order)
+
+    def fold(batches):
+        current, bal = _NO_KEY, None
+        for pdf in batches:
+            keys = pdf[key].astype(object).where(pdf[key].notna(), None).tolist()
+            prices = pdf[price].tolist()
+            starts = pdf["_start"].tolist()
+            admitted, after = [], []
+            for k, p, start in zip(keys, prices, starts):
+                if k is None or k != current:
+                    current = k
+                    bal = None if start is None or pd.isna(start) else Decimal(start)
+                ok = bal is not None and p is not None and not pd.isna(p) and bal >= Decimal(p)
+                if ok:
+                    bal = bal - Decimal(p)
+                admitted.append(ok)
+                after.append(bal)
+            pdf["_admitted"] = admitted
+            pdf["balance_after"] = after
+            yield pdf
+
+    return ordered.mapInPandas(fold, schema=schema)
+
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="stable")
-        start = pdf["_start"].iloc[0]
-        admitted, after = [], []
-        bal = None if start is None or pd.isna(start) else Decimal(start)
-        for p in pdf[price]:
-            ok = bal is not None and p is not None and not pd.isna(p) and bal >= Decimal(p)
-            if ok:
-                bal = bal - Decimal(p)
-            admitted.append(bool(ok))
-            after.append(bal)
-        pdf["_admitted"] = admitted
-        pdf["balance_after"] = after
-        return pdf
-
-    return joined.groupBy(key).applyInPandas(fold, schema=schema)
+_NO_KEY = object()
