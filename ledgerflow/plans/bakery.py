@@ -16,7 +16,7 @@ per (feedback, link) pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import dec_mean6, fold_key, int_div, person_name
@@ -117,9 +117,9 @@ def best_country(t: Tables) -> DataFrame:
     per_country = (per_customer.join(cust, "customer_id").join(countries, "country_id")
                    .groupBy("country_name").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
                    .select("country_name", dec_mean6(F.col("s"), F.col("c")).alias("feedback_rate")))
-    best = per_country.agg(F.max("feedback_rate").alias("top"))
-    return per_country.join(F.broadcast(best), F.col("feedback_rate") == F.col("top")).select(
-        "country_name", "feedback_rate")
+    # one row per country: the global maximum is a window over that small aggregate
+    top = per_country.withColumn("top", F.max("feedback_rate").over(Window.partitionBy()))
+    return top.where(F.col("feedback_rate") == F.col("top")).select("country_name", "feedback_rate")
 
 
 def top_distributor(t: Tables) -> DataFrame:

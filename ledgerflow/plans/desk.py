@@ -11,7 +11,7 @@ Each report has a DuckDB statement of the same result beside it (``*_SQL``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import concat_text, int_div, person_name, round_percent, trunc_percent
@@ -206,8 +206,7 @@ def category_share(spark: SparkSession, root: str) -> DataFrame:
     per_name = (per_cat.join(F.broadcast(cats), F.col("category_id") == F.col("c_id"))
                 .join(F.broadcast(dept), F.col("department_id") == F.col("d_id"))
                 .groupBy("d_id", "department_name", "category_name").agg(F.sum("n").alias("n")))
-    totals = per_name.groupBy("d_id").agg(F.sum("n").alias("t"))
-    j = per_name.join(totals, "d_id")
+    j = per_name.withColumn("t", F.sum("n").over(Window.partitionBy("d_id")))
     return j.where(trunc_percent(F.col("n"), F.col("t")) != 0).select(
         "department_name", "category_name", round_percent(F.col("n"), F.col("t")).cast("decimal(18,0)").alias("percentage"))
 

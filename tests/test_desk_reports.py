@@ -19,5 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_statement(spark, sf_dir, job, sql):
-    assert_same(job(spark, sf_dir), duck(sf_dir, sql))
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_matches_statement(spark, data_root, size, job, sql):
+    root = f"{data_root}/{size}"
+    assert_same(job(spark, root), duck(root, sql))
