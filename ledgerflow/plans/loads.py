@@ -10,7 +10,7 @@ keeps one copy of rows that are exactly repeated, and checks each remaining row
 * ``length``: text is longer than its declared length.
 
 It writes ``_quarantine`` (table, rule, key) and one clean table per source table, holding the rows with no
-violation, under ``target_root``. Each output goes to its own folder, written once per run.
+violation, under ``target_root``. ``target_root`` must be a new folder: nothing that exists is replaced.
 """
 
 from __future__ import annotations
@@ -110,7 +110,7 @@ def load(spark: SparkSession, domain: str, source_root: str, target_root: str) -
     names = TRAVEL_TABLES if domain == "travel" else DESK_TABLES
     tables = read_domain(spark, source_root, names)
     q_path = table_path(target_root, "_quarantine")
-    quarantine(spark, tables, names).write.mode("overwrite").parquet(q_path)
+    quarantine(spark, tables, names).write.mode("errorifexists").parquet(q_path)
     bad = spark.read.parquet(q_path).select("table", "key").distinct()
     paths = {"_quarantine": q_path}
     for n in names:
@@ -118,7 +118,7 @@ def load(spark: SparkSession, domain: str, source_root: str, target_root: str) -
         rejected = bad.where(F.col("table") == n).select(F.col("key").alias("_bad"))
         clean = tables[n].join(rejected, key_text(key) == F.col("_bad"), "left_anti")
         paths[n] = table_path(target_root, n)
-        clean.write.mode("overwrite").parquet(paths[n])
+        clean.write.mode("errorifexists").parquet(paths[n])
     return paths
 
 

@@ -30,6 +30,6 @@ DROP_ACCOUNT_LINKS_SQL = "SELECT * FROM travel_account_trips WHERE account_id IS
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
-    """Write a new snapshot of a table to ``path`` (a folder not being read by this job)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a new snapshot of a table to ``path``, a folder that must not exist yet (snapshots are never replaced)."""
+    df.write.mode("errorifexists").parquet(path)
     return path

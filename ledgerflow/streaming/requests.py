@@ -3,8 +3,8 @@
 Each micro-batch appends its requests to a log table, then serves the log with the batch job, in which every
 request takes effect by its own ``seq`` (a request arriving after higher seqs is still placed by its seq).
 The batch's own requests' outcomes are appended, and the current trips are written as that batch's snapshot.
-Every write goes to a folder named after the batch id and replaces it, so a batch replayed after a restart
-rewrites the same folders and each request appears once.
+Every write goes to a folder named after the batch id; a batch replayed after a restart skips the folders it
+already committed (those holding a ``_SUCCESS`` marker), so each request appears once and nothing is replaced.
 
 An outcome, once written, is not revised: a request arriving after a higher seq changes the trips state and
 the outcomes of later arrivals, not outcomes already written.
@@ -32,15 +32,18 @@ def serve_requests(spark: SparkSession, root: str, source: str, out: str, checkp
               ["travel_trips", "travel_rooms", "travel_account_trips", "travel_accounts", "travel_hotels"]}
     log_root, outcome_root, trips_root = f"{out}/log", f"{out}/outcomes", f"{out}/trips"
 
+    def write_once(df: DataFrame, path: str) -> None:
+        if not _committed(spark, path):
+            df.write.mode("append").parquet(path)
+
     def serve_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id}")
+        write_once(batch, f"{log_root}/batch={batch_id}")
         log = spark.read.schema(TRAVEL["travel_requests"].schema).parquet(log_root)
         arrived = spark.read.parquet(f"{log_root}/batch={batch_id}").select("seq")
         res = process_log(tables["travel_trips"], log, tables["travel_rooms"], tables["travel_account_trips"],
                           tables["travel_accounts"], tables["travel_hotels"])
-        res["outcomes"].join(arrived, "seq", "left_semi").write.mode("overwrite").parquet(
-            f"{outcome_root}/batch={batch_id}")
-        res["trips"].write.mode("overwrite").parquet(f"{trips_root}/batch={batch_id}")
+        write_once(res["outcomes"].join(arrived, "seq", "left_semi"), f"{outcome_root}/batch={batch_id}")
+        write_once(res["trips"], f"{trips_root}/batch={batch_id}")
 
     reader = spark.readStream.schema(TRAVEL["travel_requests"].schema)
     if files_per_batch:
@@ -54,6 +57,13 @@ def serve_requests(spark: SparkSession, root: str, source: str, out: str, checkp
     return query
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` finished (its commit marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def outcomes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outcomes").select("seq", "kind", "status", "result")
 
