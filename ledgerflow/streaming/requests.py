@@ -1,8 +1,11 @@
 """The room-service request log served continuously, with the outcomes of the batch run.
 
-Each micro-batch appends its requests to a log table, then serves the log with the batch job, in which every
-request takes effect by its own ``seq`` (a request arriving after higher seqs is still placed by its seq).
-The batch's own requests' outcomes are appended, and the current trips are written as that batch's snapshot.
+Each micro-batch appends its requests to a log table and is served with the batch job. The only state a
+request sees is the trips table (a trip's current hotel is the hotel of its current room), so a batch whose
+seqs all follow the ones already applied is served incrementally: the batch job runs on this batch alone,
+starting from the previous batch's trips snapshot. A batch holding a seq lower than one already applied is
+served by re-running the whole log from the original trips, so that every request takes effect by its own
+seq. The batch's own requests' outcomes are appended, and the trips are written as that batch's snapshot.
 Every write goes to a folder named after the batch id; a batch replayed after a restart skips the folders it
 already committed (those holding a ``_SUCCESS`` marker), so each request appears once and nothing is replaced.
 
@@ -31,6 +34,7 @@ def serve_requests(spark: SparkSession, root: str, source: str, out: str, checkp
     tables = {n: read_table(spark, root, n) for n in
               ["travel_trips", "travel_rooms", "travel_account_trips", "travel_accounts", "travel_hotels"]}
     log_root, outcome_root, trips_root = f"{out}/log", f"{out}/outcomes", f"{out}/trips"
+    progress_root = f"{out}/progress"
 
     def write_once(df: DataFrame, path: str) -> None:
         if not _committed(spark, path):
@@ -38,12 +42,25 @@ def serve_requests(spark: SparkSession, root: str, source: str, out: str, checkp
 
     def serve_batch(batch: DataFrame, batch_id: int) -> None:
         write_once(batch, f"{log_root}/batch={batch_id}")
-        log = spark.read.schema(TRAVEL["travel_requests"].schema).parquet(log_root)
-        arrived = spark.read.parquet(f"{log_root}/batch={batch_id}").select("seq")
-        res = process_log(tables["travel_trips"], log, tables["travel_rooms"], tables["travel_account_trips"],
+        arrived = spark.read.schema(TRAVEL["travel_requests"].schema).parquet(f"{log_root}/batch={batch_id}")
+        lowest = arrived.agg(F.min("seq")).first()[0]
+        previous = _previous_progress(spark, progress_root, batch_id)
+        in_order = previous is None or lowest is None or previous["max_seq"] is None or lowest > previous["max_seq"]
+        if in_order:
+            start = (tables["travel_trips"] if previous is None
+                     else spark.read.parquet(f"{trips_root}/batch={previous['batch']}"))
+            served = arrived
+        else:
+            start = tables["travel_trips"]
+            served = spark.read.schema(TRAVEL["travel_requests"].schema).parquet(log_root)
+        res = process_log(start, served, tables["travel_rooms"], tables["travel_account_trips"],
                           tables["travel_accounts"], tables["travel_hotels"])
-        write_once(res["outcomes"].join(arrived, "seq", "left_semi"), f"{outcome_root}/batch={batch_id}")
+        write_once(res["outcomes"].join(arrived.select("seq"), "seq", "left_semi"), f"{outcome_root}/batch={batch_id}")
         write_once(res["trips"], f"{trips_root}/batch={batch_id}")
+        top = arrived.agg(F.max("seq").alias("max_seq"))
+        if previous is not None and previous["max_seq"] is not None:
+            top = top.select(F.greatest(F.col("max_seq"), F.lit(previous["max_seq"])).alias("max_seq"))
+        write_once(top, f"{progress_root}/batch={batch_id}")
 
     reader = spark.readStream.schema(TRAVEL["travel_requests"].schema)
     if files_per_batch:
@@ -57,6 +74,21 @@ def serve_requests(spark: SparkSession, root: str, source: str, out: str, checkp
     return query
 
 
+def _previous_progress(spark: SparkSession, progress_root: str, batch_id: int) -> dict | None:
+    """The latest committed batch before ``batch_id`` and the highest seq applied up to it, or None."""
+    if not _committed_any(spark, progress_root):
+        return None
+    rows = (spark.read.parquet(progress_root).where(F.col("batch") < batch_id)
+            .orderBy(F.col("batch").desc()).limit(1).collect())
+    return None if not rows else {"batch": rows[0]["batch"], "max_seq": rows[0]["max_seq"]}
+
+
+def _committed_any(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet write to ``path`` finished (its commit marker exists)."""
     jvm = spark.sparkContext._jvm

@@ -60,3 +60,27 @@ def test_requests_stream_equals_batch_run(spark, sf_dir):
     assert trips.exceptAll(batch["trips"]).count() == 0 and batch["trips"].exceptAll(trips).count() == 0
 
 
+
+
+def test_requests_stream_applies_a_late_seq_by_its_own_seq(spark, sf_dir):
+    src = f"{sf_dir}/travel_requests.parquet"
+    table = pq.read_table(src).sort_by([("seq", "ascending")])
+    n = table.num_rows
+    feed = tempfile.mkdtemp(prefix="ledgerflow-feed-")
+    out = tempfile.mkdtemp(prefix="ledgerflow-out-")
+    res, ckpt = os.path.join(out, "res"), os.path.join(out, "ckpt")
+    # the middle third arrives last
+    pq.write_table(table.slice(0, n // 3), os.path.join(feed, "part-000.parquet"))
+    pq.write_table(table.slice(2 * n // 3, n - 2 * n // 3), os.path.join(feed, "part-001.parquet"))
+    requests.serve_requests(spark, sf_dir, feed, res, ckpt, files_per_batch=1)
+    pq.write_table(table.slice(n // 3, 2 * n // 3 - n // 3), os.path.join(feed, "part-002.parquet"))
+    requests.serve_requests(spark, sf_dir, feed, res, ckpt, files_per_batch=1)
+    names = ["travel_trips", "travel_requests", "travel_rooms", "travel_account_trips", "travel_accounts", "travel_hotels"]
+    batch = process_log(*[spark.read.parquet(f"{sf_dir}/{n}.parquet") for n in names])
+    trips = requests.current_trips(spark, res)
+    assert trips.exceptAll(batch["trips"]).count() == 0 and batch["trips"].exceptAll(trips).count() == 0
+    got = requests.outcomes(spark, res)
+    assert got.count() == got.select("seq").distinct().count() == n
+    late = {r.seq: tuple(r) for r in got.collect() if r.seq in set(table.slice(n // 3, 2 * n // 3 - n // 3).column("seq").to_pylist())}
+    want = {r.seq: tuple(r) for r in batch["outcomes"].collect() if r.seq in late}
+    assert late == want
