@@ -73,3 +73,22 @@ def upsert_add(table: DataFrame, deltas: DataFrame, keys: Sequence[str], column:
     j = table.join(summed, list(keys), "full")
     merged = (F.coalesce(F.col(column), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0))).cast(dtype)
     return j.withColumn(column, merged).drop("_delta").select(*table.columns)
+
+
+def change_set(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The rows whose ``columns`` differ between two snapshots, as (keys..., before struct, after struct).
+
+    Inserted rows have a NULL ``before`` and deleted rows a NULL ``after``. Values are compared NULL-safely.
+    This is the input a change job reads, the set-based form of a trigger's old and new row images.
+    """
+    b = before.select(*keys, F.struct(*columns).alias("before"))
+    a = after.select(*keys, F.struct(*columns).alias("after"))
+    j = b.join(a, list(keys), "full")
+    return j.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
+def update_with_changes(table: DataFrame, keys: Sequence[str], predicate: Column,
+                        assignments: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """``update_where`` that also returns the change set of the rows it changed."""
+    updated = update_where(table, predicate, assignments)
+    return updated, change_set(table, updated, keys, list(assignments))

@@ -76,6 +76,19 @@ def audit_lengths(df: DataFrame, table: str, key: Sequence[str], lengths: Mappin
                           F.col("_v.length").cast("int").alias("length"))
 
 
+def audit_parse(rows: DataFrame, table: str, key: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """Text values that do not convert to their column's type, or overflow it: (table, column, key, value).
+
+    ``types`` maps a text column to its target type, e.g. ``decimal(8,2)`` or ``date``; a NULL is never bad.
+    """
+    bad = [F.when(F.col(c).isNotNull() & F.col(c).cast("string").try_cast(t).isNull(),
+                  F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")))
+           for c, t in types.items()]
+    flagged = rows.select(*key, F.explode(F.filter(F.array(*bad), lambda x: x.isNotNull())).alias("_v"))
+    return flagged.select(F.lit(table).alias("table"), F.col("_v.column").alias("column"), key_text(key).alias("key"),
+                          F.col("_v.value").alias("value"))
+
+
 def apply_defaults(rows: DataFrame, schema_columns: Sequence[tuple[str, str]], defaults: Mapping[str, object]) -> DataFrame:
     """Fill the columns *omitted* from ``rows`` with declared defaults; columns present keep their NULLs.
 

@@ -112,3 +112,20 @@ def test_quota_and_balance(spark):
     bal = spark.createDataFrame([(7, Decimal("100"))], "c int, balance decimal(19,2)")
     out = {r.event_id: (r._admitted, r.balance_after) for r in fold_balance(buys, bal, "c", ["event_id"], "price").collect()}
     assert out == {1: (True, Decimal("20")), 2: (False, Decimal("20")), 3: (True, Decimal("0")), 4: (False, None)}
+
+
+def test_change_set_and_parse_audit(spark):
+    from ledgerflow.operators.changes import change_set, update_with_changes
+    from ledgerflow.operators.integrity import audit_parse
+
+    orders = spark.createDataFrame([(1, False), (2, False), (3, None)], "id bigint, delivered boolean")
+    after, changes = update_with_changes(orders, ["id"], F.col("id") >= 2, {"delivered": F.lit(True)})
+    got = sorted((r.id, r.before.delivered, r.after.delivered) for r in changes.collect())
+    assert got == [(2, False, True), (3, None, True)]
+    gone = change_set(orders, after.where("id <> 1"), ["id"], ["delivered"]).where("after IS NULL")
+    assert [r.id for r in gone.collect()] == [1]
+    # made-up incoming text values for the test: one overflows decimal(4,2), one is not a date
+    rows = spark.createDataFrame([(1, "12.5", "2017-01-02"), (2, "123.45", "2017-13-01"), (3, None, None)],
+                                 "id bigint, price string, day string")
+    bad = sorted((r.key, r.column) for r in audit_parse(rows, "t", ["id"], {"price": "decimal(4,2)", "day": "date"}).collect())
+    assert bad == [("2", "day"), ("2", "price")]
