@@ -284,3 +284,40 @@ def complete_on_close(reports: DataFrame, before: DataFrame, status: DataFrame)
          .join(F.broadcast(done), on=F.lit(True), how="left"))
     updated = F.col("_u").isNotNull() & F.col("close_date").isNotNull()
     return j.withColumn("status_id", F.when(updated, F.col("_done")).otherwise(F.col("status_id"))).select(*reports.columns)
+
+
+def backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Reports still open at the end of each month, per department, for months in which reports opened or closed.
+
+    A report is open at a month's end when it opened on or before it and closed after it (or not at all); one
+    closed before it opened is never open. The backlog is the running count of openings minus the running
+    count of closings per department, from two small aggregates and a window over (department, month), so no
+    report is expanded over the months it stays open.
+    """
+    reps = _reports(spark, root, "category_id", "open_date", "close_date")
+    closes = F.greatest(F.col("open_date"), F.col("close_date"))
+    cats = _t(spark, root, "desk_categories").select(F.col("id").alias("category_id"), "department_id")
+    dept = _t(spark, root, "region").select(F.col("r_regionkey").cast("bigint").alias("department_id"),
+                                            F.col("r_name").alias("department_name"))
+    events = reps.select("category_id", F.trunc("open_date", "month").alias("month"), F.lit(1).alias("delta")).unionByName(
+        reps.where(F.col("close_date").isNotNull()).select("category_id", F.trunc(closes, "month").alias("month"),
+                                                            F.lit(-1).alias("delta")))
+    per_month = (events.join(F.broadcast(cats), "category_id").groupBy("department_id", "month")
+                 .agg(F.sum("delta").alias("net")))
+    w = Window.partitionBy("department_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_month.withColumn("open_reports", F.sum("net").over(w))
+    return running.join(F.broadcast(dept), "department_id").select(
+        "department_name", F.last_day("month").alias("month_end"), F.col("open_reports").cast("bigint"))
+
+
+BACKLOG_SQL = _UNIQUE_REPORTS_SQL + """
+, d AS (SELECT g.r_name AS department_name, r.open_date, r.close_date, c.department_id
+        FROM r JOIN desk_categories c ON c.id = r.category_id JOIN region g ON g.r_regionkey = c.department_id),
+m AS (SELECT DISTINCT department_id, department_name, date_trunc('month', open_date) AS month FROM d
+      UNION SELECT department_id, department_name, date_trunc('month', greatest(open_date, close_date)) FROM d WHERE close_date IS NOT NULL)
+SELECT m.department_name, CAST(last_day(m.month) AS DATE) AS month_end,
+       (SELECT count(*) FROM d WHERE d.department_id = m.department_id
+          AND CAST(d.open_date AS DATE) <= last_day(m.month)
+          AND (d.close_date IS NULL OR CAST(greatest(d.open_date, d.close_date) AS DATE) > last_day(m.month))) AS open_reports
+FROM m
+"""

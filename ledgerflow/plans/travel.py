@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import concat_text, fold_key, full_name
+from ledgerflow.functions import concat_text, fold_key, full_name, trunc_percent
 from ledgerflow.operators.ranking import argmax_per_group, global_dense_rank
 from ledgerflow.sources.tables import read_table
 
@@ -266,3 +266,40 @@ JOIN travel_accounts a ON a.id = p.account_id JOIN travel_trips t ON t.id = p.tr
 LEFT JOIN travel_rooms r ON r.id = t.room_id LEFT JOIN travel_hotels h ON h.id = r.hotel_id
 LEFT JOIN travel_cities hc ON hc.id = a.city_id LEFT JOIN travel_cities dc ON dc.id = h.city_id
 """
+
+
+def hotel_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Per existing hotel and calendar month: occupied room-nights and the truncated occupancy percent.
+
+    A night is occupied when an uncancelled trip in one of the hotel's rooms covers it (arrival night up to
+    the night before return); overlapping trips in one room count the night once. The percent divides by the
+    hotel's room count times the days of the month. Each trip expands to its own nights only.
+    """
+    trips = _t(spark, root, "travel_trips").where(
+        F.col("cancel_date").isNull() & (F.col("arrival_date") < F.col("return_date")) & F.col("room_id").isNotNull())
+    nights = trips.select("room_id", F.explode(F.sequence(F.col("arrival_date"), F.date_sub(F.col("return_date"), 1)))
+                          .alias("night")).distinct()
+    rooms = _t(spark, root, "travel_rooms").select(F.col("id").alias("room_id"), "hotel_id")
+    hotels = _t(spark, root, "travel_hotels").select(F.col("id").alias("hotel_id"), F.col("name").alias("hotel"))
+    per_hotel_rooms = rooms.join(hotels, "hotel_id", "left_semi").groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("rooms"))
+    used = (nights.join(rooms, "room_id").groupBy("hotel_id", F.trunc("night", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("room_nights")))
+    j = used.join(per_hotel_rooms, "hotel_id").join(hotels, "hotel_id")
+    capacity = F.col("rooms") * F.dayofmonth(F.last_day(F.col("month")))
+    return j.select("hotel_id", "hotel", F.date_format("month", "yyyy-MM").alias("month"),
+                    F.col("room_nights").cast("bigint"),
+                    trunc_percent(F.col("room_nights"), capacity).cast("int").alias("occupancy_percent"))
+
+
+HOTEL_OCCUPANCY_SQL = """
+WITH t AS (SELECT room_id, arrival_date, return_date FROM travel_trips
+           WHERE cancel_date IS NULL AND arrival_date < return_date AND room_id IS NOT NULL),
+n AS (SELECT DISTINCT room_id, CAST(unnest(generate_series(arrival_date, return_date - 1, INTERVAL 1 DAY)) AS DATE) AS night FROM t),
+k AS (SELECT r.hotel_id, count(*) AS rooms FROM travel_rooms r WHERE r.hotel_id IN (SELECT id FROM travel_hotels) GROUP BY 1),
+u AS (SELECT r.hotel_id, date_trunc('month', n.night) AS month, count(*) AS room_nights
+      FROM n JOIN travel_rooms r ON r.id = n.room_id GROUP BY 1, 2)
+SELECT u.hotel_id, h.name AS hotel, strftime(u.month, '%Y-%m') AS month, u.room_nights,
+       CAST(100 * u.room_nights // (k.rooms * day(last_day(u.month))) AS INTEGER) AS occupancy_percent
+FROM u JOIN k USING (hotel_id) JOIN travel_hotels h ON h.id = u.hotel_id
+"""

@@ -15,6 +15,7 @@ CASES = [
     (desk.category_share, desk.CATEGORY_SHARE_SQL),
     (desk.main_status, desk.MAIN_STATUS_SQL),
     (desk.report_count, desk.REPORT_COUNT_SQL),
+    (desk.backlog, desk.BACKLOG_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (travel.top_traveller, travel.TOP_TRAVELLER_SQL),
     (travel.luggage_fee, travel.LUGGAGE_FEE_SQL),
     (travel.itinerary, travel.ITINERARY_SQL),
+    (travel.hotel_occupancy, travel.HOTEL_OCCUPANCY_SQL),
 ]
 
 
