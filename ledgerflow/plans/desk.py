@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import concat_text, int_div, person_name, round_percent, trunc_percent
+from ledgerflow.functions import int_div, person_name, round_percent, trunc_percent
 from ledgerflow.sources.tables import read_table
 
 
