@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.plans.jobs import committed as _committed
 from ledgerflow.plans.travel_requests import process_log
 from ledgerflow.session import scratch_path
 from ledgerflow.streaming.files import stream_path
@@ -89,13 +90,6 @@ def _committed_any(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet write to ``path`` finished (its commit marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def outcomes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outcomes").select("seq", "kind", "status", "result")
 
