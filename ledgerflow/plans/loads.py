@@ -10,7 +10,8 @@ keeps one copy of rows that are exactly repeated, and checks each remaining row
 * ``length``: text is longer than its declared length.
 
 It writes ``_quarantine`` (table, rule, key) and one clean table per source table, holding the rows with no
-violation, under ``target_root``. ``target_root`` must be a new folder: nothing that exists is replaced.
+violation, under ``target_root``. Outputs are written once; a re-run after a stop skips the outputs an
+earlier run committed, and nothing that exists is replaced.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import fold_key
 from ledgerflow.operators.integrity import key_text
-from ledgerflow.sources.tables import SPECS, read_declared, table_path
+from ledgerflow.sources.tables import SPECS, read_declared
 
 TRAVEL_TABLES = ["travel_cities", "travel_hotels", "travel_rooms", "travel_trips", "travel_accounts",
                  "travel_account_trips"]
@@ -105,20 +106,19 @@ def load(spark: SparkSession, domain: str, source_root: str, target_root: str) -
     """Load one domain ('travel' or 'desk') from ``source_root`` and publish it under ``target_root``.
 
     The quarantine is written first and read back, so the clean tables are cut against one fixed set of
-    violations. Returns the written paths.
+    violations (the quarantine table also cuts the lineage of the rule checks). Returns the written paths.
     """
+    from ledgerflow.plans.jobs import publish
+
     names = TRAVEL_TABLES if domain == "travel" else DESK_TABLES
     tables = read_domain(spark, source_root, names)
-    q_path = table_path(target_root, "_quarantine")
-    quarantine(spark, tables, names).write.mode("errorifexists").parquet(q_path)
-    bad = spark.read.parquet(q_path).select("table", "key").distinct()
-    paths = {"_quarantine": q_path}
+    paths = publish(spark, {"_quarantine": quarantine(spark, tables, names)}, target_root)
+    bad = spark.read.parquet(paths["_quarantine"]).select("table", "key").distinct()
+    clean = {}
     for n in names:
-        key = SPECS[n].key
         rejected = bad.where(F.col("table") == n).select(F.col("key").alias("_bad"))
-        clean = tables[n].join(rejected, key_text(key) == F.col("_bad"), "left_anti")
-        paths[n] = table_path(target_root, n)
-        clean.write.mode("errorifexists").parquet(paths[n])
+        clean[n] = tables[n].join(rejected, key_text(SPECS[n].key) == F.col("_bad"), "left_anti")
+    paths.update(publish(spark, clean, target_root))
     return paths
 
 
