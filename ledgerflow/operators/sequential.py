@@ -24,8 +24,9 @@ def admit_under_quota(
     used: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    quota: int | str,
+    quota: int,
     valid: Column,
+    capacity: str | None = None,
 ) -> DataFrame:
     """Mark each request ``_admitted`` when it is valid and among the first ``quota - used`` valid ones of its key.
 
@@ -34,23 +35,31 @@ def admit_under_quota(
     with a third of all requests sends at most ``quota`` rows per partition. The last admitted position per key
     is then joined back as a cutoff.
 
-    ``quota`` may instead name a column of ``used`` holding a per-key capacity (NULL for unlimited); the ranking
-    then covers every valid request of a key, since the limit is no longer a constant.
+    With ``capacity`` (a column of ``used``), each key admits up to its own capacity instead, and ``quota`` must
+    be at least the largest non-NULL capacity so that the constant limit still applies. Keys with a NULL
+    capacity have no limit: their valid requests are all admitted without being ranked.
     """
     req = requests.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     order_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = req.where(F.col("_valid")).withColumn("_rn", F.row_number().over(w))
-    if isinstance(quota, int):
-        first = (ranked.where(F.col("_rn") <= quota).join(used, list(keys), "left")
-                 .where(F.coalesce(F.col("used"), F.lit(0)) + F.col("_rn") <= quota))
+    limit = F.lit(quota) if capacity is None else F.col(capacity)
+    if capacity is not None:
+        unlimited = used.where(F.col(capacity).isNull()).select(*keys, F.lit(True).alias("_unlimited"))
+        req = req.join(unlimited, list(keys), "left").withColumn(
+            "_unlimited", F.coalesce(F.col("_unlimited"), F.lit(False)))
+        ranked_from = req.where(F.col("_valid") & ~F.col("_unlimited"))
     else:
-        first = ranked.join(used, list(keys), "left").where(
-            F.col(quota).isNull() | (F.coalesce(F.col("used"), F.lit(0)) + F.col("_rn") <= F.col(quota)))
+        ranked_from = req.where(F.col("_valid"))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    first = (ranked_from.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= quota)
+             .join(used, list(keys), "left")
+             .where(F.coalesce(F.col("used"), F.lit(0)) + F.col("_rn") <= limit))
     cutoff = first.groupBy(*keys).agg(F.max(order_struct).alias("_cut"))
-    out = req.join(cutoff, list(keys), "left").withColumn(
-        "_admitted", F.col("_valid") & F.coalesce(order_struct <= F.col("_cut"), F.lit(False)))
-    return out.drop("_valid", "_cut")
+    out = req.join(cutoff, list(keys), "left")
+    admitted = F.col("_valid") & F.coalesce(order_struct <= F.col("_cut"), F.lit(False))
+    if capacity is not None:
+        admitted = admitted | (F.col("_valid") & F.col("_unlimited"))
+    out = out.withColumn("_admitted", admitted)
+    return out.drop("_valid", "_cut", *(["_unlimited"] if capacity is not None else []))
 
 
 def fold_balance(
