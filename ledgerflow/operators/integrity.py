@@ -113,11 +113,17 @@ def assign_ids(rows: DataFrame, existing: DataFrame, id_col: str, order: Sequenc
     The rows are range-partitioned and sorted by ``order``; each partition numbers its rows locally and adds
     the count of all earlier partitions, taken from a table with one row per partition. No step moves all rows
     into one task. The order must be total (include a unique column) for the ids to be reproducible.
+
+    The locally numbered rows are turned into one checkpointed dataset (in the session's checkpoint folder)
+    before the partition counts are taken, so the counts and the rows come from one fixed numbering, whatever
+    a retry or adaptive re-planning would otherwise do to the partitioning. The checkpoint is lazy: it is
+    written by the first job that needs the ids.
     """
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     local = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+    local = local.checkpoint(eager=False)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
