@@ -129,3 +129,17 @@ def test_change_set_and_parse_audit(spark):
                                  "id bigint, price string, day string")
     bad = sorted((r.key, r.column) for r in audit_parse(rows, "t", ["id"], {"price": "decimal(4,2)", "day": "date"}).collect())
     assert bad == [("2", "day"), ("2", "price")]
+
+
+def test_calendar_boundaries_and_text_rules(spark):
+    from ledgerflow.functions import day_diff, fold_key, full_name, year_diff
+
+    df = spark.createDataFrame([(dt.datetime(2016, 3, 1, 23, 59), dt.datetime(2016, 3, 2, 0, 1),
+                                 dt.date(1995, 12, 31), dt.date(2016, 1, 1))], "a timestamp_ntz, b timestamp_ntz, c date, d date")
+    r = df.select(day_diff(F.col("b"), F.col("a")).alias("days"), year_diff(F.col("c"), F.col("d")).alias("years")).first()
+    assert (r.days, r.years) == (1, 21)
+    names = spark.createDataFrame([(" Ann", None, "Lee"), ("A" * 60, "B" * 20, "C" * 30)], "f string, m string, l string")
+    got = [r[0] for r in names.select(full_name(F.col("f"), F.col("m"), F.col("l"))).collect()]
+    assert got[0] == " Ann Lee" and len(got[1]) == 90 and got[1].startswith("A" * 60 + " " + "B" * 20 + " ")
+    codes = spark.createDataFrame([("BG",), ("bg",), ("BG ",), ("GB",), (None,)], "c string")
+    assert codes.where(fold_key(F.col("c")) == fold_key(F.lit("BG"))).count() == 3
