@@ -49,7 +49,7 @@ def process_requests_job(spark: SparkSession, source: str, target: str) -> dict[
 def switch_rooms_job(spark: SparkSession, source: str, target: str) -> dict[str, str]:
     """Room switches in seq order: outcome table and travel_trips snapshot with each trip's final room."""
     t = _travel(spark, source)
-    decisions = travel_requests._switch_decisions(t["travel_trips"], t["travel_requests"], t["travel_rooms"],
+    decisions = travel_requests.switch_decisions(t["travel_trips"], t["travel_requests"], t["travel_rooms"],
                                                   t["travel_account_trips"], t["travel_accounts"])
     return publish(spark, {"travel_switch_outcomes": decisions.select("seq", "status", "reason"),
                            "travel_trips": travel_requests.apply_switches(t["travel_trips"], decisions)}, target)
