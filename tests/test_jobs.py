@@ -29,3 +29,15 @@ def test_snapshot_jobs_keep_every_row(spark, sf_dir, out_dir):
     assert spark.read.parquet(rooms).count() == spark.read.parquet(f"{sf_dir}/travel_rooms.parquet").count()
     links = jobs.drop_account_links_job(spark, sf_dir, os.path.join(out_dir, "links"))["travel_account_trips"]
     assert spark.read.parquet(links).where(F.col("account_id") == 47).count() == 0
+
+
+def test_complete_on_close_job(spark, sf_dir, out_dir):
+    reports = spark.read.parquet(f"{sf_dir}/desk_reports.parquet").dropDuplicates(["id"])
+    before = reports.select("id", F.lit(None).cast("timestamp_ntz").alias("close_date"))
+    paths = jobs.complete_on_close_job(spark, sf_dir, before, out_dir)
+    out = spark.read.parquet(paths["desk_reports"])
+    done = spark.read.parquet(f"{sf_dir}/desk_status.parquet").where("label = 'completed'").first().id
+    assert out.count() == reports.count()
+    assert out.where(F.col("close_date").isNotNull() & (F.col("status_id") != done)).count() == 0
+    open_before = reports.where(F.col("close_date").isNull()).select("id", "status_id")
+    assert out.join(open_before, ["id", "status_id"], "left_semi").count() == open_before.count()

@@ -143,3 +143,12 @@ def test_calendar_boundaries_and_text_rules(spark):
     assert got[0] == " Ann Lee" and len(got[1]) == 90 and got[1].startswith("A" * 60 + " " + "B" * 20 + " ")
     codes = spark.createDataFrame([("BG",), ("bg",), ("BG ",), ("GB",), (None,)], "c string")
     assert codes.where(fold_key(F.col("c")) == fold_key(F.lit("BG"))).count() == 3
+
+
+def test_keyed_update_touches_only_listed_keys(spark):
+    from ledgerflow.operators.changes import update_keyed
+
+    parts = spark.createDataFrame([(1, 5, "a"), (2, 6, "b"), (3, None, "c")], "id bigint, stock int, d string")
+    changes = spark.createDataFrame([(2, 9), (3, 1), (4, 7)], "id bigint, stock bigint")
+    got = sorted(tuple(r) for r in update_keyed(parts, changes, ["id"], ["stock"]).collect())
+    assert got == [(1, 5, "a"), (2, 9, "b"), (3, 1, "c")]
