@@ -68,3 +68,39 @@ def test_assign_ids_dense_and_ordered(spark, keys, top, parts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert [g[1] for g in got] == list(range(top + 1, top + 1 + len(keys)))
+
+
+switch_st = st.lists(st.tuples(st.sampled_from([1, 2, 3, 9, None]), st.sampled_from([10, 11, 12, 13, 14, 99, None])),
+                     min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(reqs=switch_st, start=st.lists(st.sampled_from([10, 11, 12, 13, 14, 99, None]), min_size=3, max_size=3),
+       parts=st.integers(1, 5))
+def test_switches_match_serial_model(spark, reqs, start, parts):
+    import datetime as dt
+
+    from ledgerflow.plans import travel_requests as tr
+    from tests.serial_travel import replay
+
+    # rooms 10-11 in hotel 1, 12 in hotel 2, 13 without hotel, 14 in hotel 1 with one bed; 99 names no room
+    rooms = spark.createDataFrame([(10, Decimal("1"), "A", 4, 1), (11, Decimal("1"), "A", 4, 1), (12, Decimal("1"), "A", 4, 2),
+                                   (13, Decimal("1"), "A", 4, None), (14, Decimal("1"), "A", 1, 1)],
+                                  "id bigint, price decimal(15,2), type string, beds int, hotel_id bigint")
+    day = dt.date(2016, 1, 1)
+    trips = spark.createDataFrame([(i + 1, r, day, day, day, None) for i, r in enumerate(start)],
+                                  "id bigint, room_id bigint, return_date date, arrival_date date, book_date date, cancel_date date")
+    links = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (1, 2, 0)], "account_id bigint, trip_id bigint, luggage int")
+    accounts = spark.createDataFrame([(1,), (2,)], "id bigint")
+    requests = spark.createDataFrame(
+        [(i, "switch_room", dt.datetime(2019, 1, 1), trip, room, None, None, None) for i, (trip, room) in enumerate(reqs)],
+        "seq bigint, kind string, requested_at timestamp_ntz, trip_id bigint, target_room_id bigint, hotel_id bigint, "
+        "on_date date, people int").repartition(parts)
+    decisions = tr.switch_decisions(trips, requests, rooms, links, accounts)
+    got = {r.seq: (r.status, r.reason) for r in decisions.collect()}
+    tables = {"travel_trips": trips.collect(), "travel_requests": requests.collect(), "travel_rooms": rooms.collect(),
+              "travel_hotels": [], "travel_account_trips": links.collect(), "travel_accounts": accounts.collect()}
+    want, final = replay(tables, kinds=("switch_room",))
+    assert got == want
+    moved = {r.id: r.room_id for r in tr.apply_switches(trips, decisions).collect()}
+    assert moved == {k: v["room_id"] for k, v in final.items()}
