@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import fold_key
@@ -49,9 +49,8 @@ def _violations(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataF
     key = spec.key
     flags: list[Column] = []
 
-    # primary key repeated with different values: all copies
-    dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = df.join(dup, list(key), "left")
+    # primary key repeated with different values: all copies (rows are already distinct)
+    tagged = df.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     flags.append(F.when(F.col("_copies") > 1, F.lit("primary_key")))
 
     fk_cols = []
