@@ -1,0 +1,17 @@
+"""Intermediate tables in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerflow.session import scratch_path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the written table.
+
+    What follows reads the files, so a lost executor costs no work done before them.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
