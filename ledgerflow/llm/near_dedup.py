@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from ledgerflow.llm.components import components
+from ledgerflow.llm.membership import likely_among
 from ledgerflow.llm.shingles import shingle_set
 from ledgerflow.llm.storage import stored
 
@@ -76,7 +77,8 @@ def _regions(texts: DataFrame) -> DataFrame:
         parts = F.greatest(F.ceil(F.col("n") / REGION_TEXTS), F.ceil(F.col("weight") / REGION_SHINGLES)).alias("parts")
         sizes = stored(sizes.where("n > 1").select("*", parts), "regions")
         once = sizes.where("parts = 1 or n = 2").groupBy("n", "first", "members").agg(F.min("region").alias("region"))
-        found.append(rows.join(once.select("region"), "region").select("region", "id"))
+        once = stored(once.select("region"), "compared")
+        found.append(likely_among(rows.select("region", "id"), "region", once).join(once, "region"))
         large = sizes.where("parts > 1 and n > 2")
         if large.isEmpty():
             break
@@ -131,7 +133,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     texts = sketches.where("id is not null and n_shingles > 0").groupBy("set_id", "n_shingles", "signature").agg(F.min("id").alias("id"))
     texts = stored(texts, "texts")
     members = stored(_regions(texts.drop("set_id")), "members")
-    links = members.join(rows, "id").groupBy("region").applyInArrow(_compare, documents.select(F.col(key).alias("a"), F.col(key).alias("b")).schema)
+    links = members.join(likely_among(rows, "id", members), "id").groupBy("region").applyInArrow(_compare, documents.select(F.col(key).alias("a"), F.col(key).alias("b")).schema)
     groups = components(links)
     group_of_set = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_id", F.coalesce("component", "id").alias("group"))
     out = sketches.join(group_of_set, "set_id", "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).alias("group"))
