@@ -16,7 +16,7 @@ SLOTS = 4096
 #: Bytes that each record takes besides its text.
 OVERHEAD = 16
 #: A slot stays where it is while its shard isn't fuller than the mean by more than this share.
-TOLERANCE = 0.01
+TOLERANCE = 0.001
 
 
 def _bound(value: Column, use) -> Column:
