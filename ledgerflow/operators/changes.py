@@ -66,13 +66,15 @@ def upsert_add(table: DataFrame, deltas: DataFrame, keys: Sequence[str], column:
     """Add each key's summed delta to ``column`` of the row with that key, or insert the key with the delta.
 
     Deltas are summed per key first (a map-side partial aggregate), then merged in one full outer join.
-    Keys only in ``table`` keep their value.
+    Keys only in ``table`` keep their value, NULL included. A NULL key matches a NULL key.
     """
     dtype = table.schema[column].dataType
-    summed = deltas.groupBy(*keys).agg(F.sum(column).alias("_delta"))
-    j = table.join(summed, list(keys), "full")
-    merged = (F.coalesce(F.col(column), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0))).cast(dtype)
-    return j.withColumn(column, merged).drop("_delta").select(*table.columns)
+    named = {k: f"_key_{k}" for k in keys}
+    summed = deltas.groupBy(*keys).agg(F.sum(column).alias("_delta")).withColumnsRenamed(named)
+    j = table.join(summed, [F.col(k).eqNullSafe(F.col(n)) for k, n in named.items()], "full")
+    merged = F.when(F.col("_delta").isNull(), F.col(column)).otherwise(F.coalesce(F.col(column), F.lit(0)) + F.col("_delta"))
+    values = {column: merged.cast(dtype)} | {k: F.coalesce(k, n) for k, n in named.items()}
+    return j.select(*(values.get(c, F.col(c)).alias(c) for c in table.columns))
 
 
 def change_set(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

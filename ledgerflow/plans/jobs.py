@@ -1,8 +1,9 @@
 """Job entry points: read tables from a source folder, run one job, publish its outputs to a target folder.
 
 Each output is written once to ``<target>/<name>.parquet``. Outputs already committed by an earlier run (their
-``_SUCCESS`` marker exists) are skipped, so re-running a job after a stop neither repeats nor replaces work;
-every job is a deterministic function of its inputs, so the skipped and the fresh outputs agree. Inputs are
+``_SUCCESS`` marker exists) are skipped, so re-running a job after a stop neither repeats nor replaces work. What a
+stopped write left behind stays as it is, and the output goes to ``<name>-2.parquet`` and so on; use the paths returned.
+Every job is a deterministic function of its inputs, so the skipped and the fresh outputs agree. Inputs are
 never modified: a job's new snapshot of a table goes to the target folder, next to its outcome table.
 """
 
@@ -14,20 +15,26 @@ from ledgerflow.plans import desk, table_changes, travel_requests
 from ledgerflow.sources.tables import read_table, table_path
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet write to ``path`` finished (its commit marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return _exists(spark, f"{path}/_SUCCESS")
 
 
 def publish(spark: SparkSession, outputs: dict[str, DataFrame], target: str) -> dict[str, str]:
     """Write each output to ``<target>/<name>.parquet`` unless an earlier run already committed it."""
     paths = {}
     for name, df in outputs.items():
-        path = table_path(target, name)
+        path, attempt = table_path(target, name), 1
+        while _exists(spark, path) and not committed(spark, path):
+            attempt += 1
+            path = table_path(target, f"{name}-{attempt}")
         if not committed(spark, path):
-            df.write.mode("append").parquet(path)
+            df.write.parquet(path)
         paths[name] = path
     return paths
 

@@ -32,15 +32,12 @@ def build_session(master: str | None = None, app: str = "ledgerflow", shuffle_pa
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A fallback is used only when the session names none (as in local tests); it is then set on the
-    session so that ``DataFrame.checkpoint()`` works.
+    Where the session names none (as in local tests), the fallback is used, or else the folder given to
+    ``SparkContext.setCheckpointDir`` before.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or fallback or spark.sparkContext.getCheckpointDir()
     if not root:
-        if fallback is None:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-        root = fallback
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
     spark.sparkContext.setCheckpointDir(root)
     return root
 

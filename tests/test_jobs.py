@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.changes import upsert_add
 from ledgerflow.plans import jobs, travel_requests
 
 
@@ -41,3 +42,18 @@ def test_complete_on_close_job(spark, sf_dir, out_dir):
     assert out.where(F.col("close_date").isNotNull() & (F.col("status_id") != done)).count() == 0
     open_before = reports.where(F.col("close_date").isNull()).select("id", "status_id")
     assert out.join(open_before, ["id", "status_id"], "left_semi").count() == open_before.count()
+
+
+def test_publish_after_a_stopped_write(spark, out_dir):
+    """Files without a commit marker are neither repeated nor read."""
+    rows = spark.range(10)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out_dir}/t.parquet")
+    first = jobs.publish(spark, {"t": rows}, out_dir)
+    assert spark.read.parquet(first["t"]).count() == 10
+    assert jobs.publish(spark, {"t": rows}, out_dir) == first
+
+
+def test_upsert_add_keeps_nulls(spark):
+    table = spark.createDataFrame([(1, None), (None, 2), (3, 4)], "k int, n int")
+    deltas = spark.createDataFrame([(None, 5), (3, 1), (9, 7)], "k int, n int")
+    assert {tuple(r) for r in upsert_add(table, deltas, ["k"], "n").collect()} == {(1, None), (None, 7), (3, 5), (9, 7)}
