@@ -64,13 +64,13 @@ def _prefix(depth: int) -> Column:
     return F.xxhash64(F.lit(depth), "tree", F.expr(f"substring(signature, {2 * SHALLOW} * tree + 1, {2 * depth})"))
 
 
-def _regions(texts: DataFrame) -> DataFrame:
-    """Columns ``region`` and ``id``: which texts to compare with each other.
+def _regions(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Columns ``region`` and ``id``: which texts to compare with each other. Then the regions that this leaves compared in part.
 
     Regions that hold the same texts in several orders are kept once. A region that is too large at full depth is dealt at
-    random, differently in each order, into parts that all hold its first text.
+    random, differently in each order, into parts that all hold its first text; ``_across`` compares what these parts leave apart.
     """
-    places, found = _places(texts), []
+    places, found, crowded = _places(texts), [], None
     for depth in range(SHALLOW, DEEP + 1):
         rows = places.select("id", "n_shingles", "signature", "tree", _prefix(depth).alias("region"))
         sizes = rows.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members"))
@@ -88,7 +88,26 @@ def _regions(texts: DataFrame) -> DataFrame:
             part = lambda k: F.xxhash64("region", k).alias("region")
             found.append(rows.join(large.select("region", "parts"), "region").select(part(F.pmod(F.xxhash64("id", "tree"), "parts")), "id"))
             found.append(large.select("region", "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("k")).select(part(F.col("k")), F.col("first").alias("id")))
-    return reduce(DataFrame.unionByName, found).distinct()
+            once = large.groupBy("n", "first", "members").agg(F.min("region").alias("region"), F.max("parts").alias("parts"))
+            crowded = stored(rows.join(once.select("region", "parts"), "region").select("region", "parts", "id", "n_shingles"), "crowded")
+    return reduce(DataFrame.unionByName, found).distinct(), crowded
+
+
+def _across(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Columns ``region`` and ``id``: the comparisons that crowded regions still need, in blocks of bounded size.
+
+    A link that isn't known yet has an end outside the largest group of its region. So each text outside meets every text of the region, and
+    the texts inside, nearly all as a rule, don't meet each other again.
+    """
+    rows = crowded.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    largest = rows.groupBy("region", "group").agg(F.count("*").alias("n")).groupBy("region").agg(F.max(F.struct("n", "group"))["group"].alias("largest"))
+    rows = stored(rows.join(largest, "region").withColumn("outside", F.col("group") != F.col("largest")), "outside")
+    apart = rows.where("outside").groupBy("region").agg(F.greatest(F.ceil(F.count("*") / REGION_TEXTS), F.ceil(F.sum("n_shingles") / REGION_SHINGLES)).alias("strips"))
+    rows = rows.join(apart, "region").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("strip", F.pmod(F.xxhash64("id"), "strips"))
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    every = rows.select("region", "part", upto("strips").alias("strip"), "id")
+    outside = rows.where("outside").select("region", upto("parts").alias("part"), "strip", "id")
+    return every.unionByName(outside).select(F.xxhash64("region", "part", "strip").alias("region"), "id").distinct()
 
 
 def linked(sets: list[np.ndarray]) -> np.ndarray:
@@ -132,9 +151,16 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     sketches = stored(rows.select("id", _sketch("text").alias("s")).select("id", "s.*"), "sketches")
     texts = sketches.where("id is not null and n_shingles > 0").groupBy("set_id", "n_shingles", "signature").agg(F.min("id").alias("id"))
     texts = stored(texts, "texts")
-    members = stored(_regions(texts.drop("set_id")), "members")
-    links = members.join(likely_among(rows, "id", members), "id").groupBy("region").applyInArrow(_compare, documents.select(F.col(key).alias("a"), F.col(key).alias("b")).schema)
-    groups = components(links)
+
+    def links(regions: DataFrame) -> DataFrame:
+        members = stored(regions, "members")
+        ends = documents.select(F.col(key).alias("a"), F.col(key).alias("b")).schema
+        return members.join(likely_among(rows, "id", members), "id").groupBy("region").applyInArrow(_compare, ends)
+
+    regions, crowded = _regions(texts.drop("set_id"))
+    groups = components(links(regions))
+    if crowded is not None:
+        groups = components(groups.toDF("a", "b").unionByName(links(_across(crowded, groups))))
     group_of_set = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_id", F.coalesce("component", "id").alias("group"))
     out = sketches.join(group_of_set, "set_id", "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).alias("group"))
     group = F.when(F.col("id").isNotNull(), F.coalesce("group", "id"))

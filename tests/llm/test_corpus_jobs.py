@@ -100,6 +100,17 @@ def plain_groups(texts):
     return sets, group
 
 
+def test_crowded_regions_are_compared_completely(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "REGION_TEXTS", 3)
+    crowded = spark.createDataFrame([(r, 4, i, 10) for r in (7, 8) for i in range(12)], "region long, parts long, id long, n_shingles long")
+    groups = spark.createDataFrame([(i, 0) for i in range(6)] + [(6, 6), (7, 6)], "node long, component long")
+    blocks = defaultdict(set)
+    for row in near_dedup._across(crowded, groups).collect():
+        blocks[row.region].add(row.id)
+    together = {(a, b) for block in blocks.values() for a in block for b in block}
+    assert {(a, b) for a in range(6, 12) for b in range(12)} <= together
+
+
 @pytest.mark.parametrize("most", [1000, 2])
 def test_near_duplicates(docs, texts, empty, monkeypatch, most):
     monkeypatch.setattr(near_dedup, "REGION_TEXTS", most)
