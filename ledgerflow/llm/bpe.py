@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: How byte-level tokenizers divide a text into words before they merge bytes.
@@ -28,7 +28,9 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: No word goes on beyond a space that something other than white space follows.
 _CUT, _NO_CUT = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 #: A worker remembers the ids of about this many words and pieces of text, each no longer than this many characters.
-REMEMBERED, SHORT = 250_000, 48
+REMEMBERED, SHORT = 120_000, 48
+#: Texts are encoded this many at a time, so that few of them are in memory twice.
+AT_ONCE = 500
 
 
 def _byte_letters() -> dict[str, str]:
@@ -140,7 +142,9 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def codec(spark: SparkSession, file: str | None = None):
-    """Two column functions: text to ``array<int>`` and back. Null stays null.
+    """Three column functions: text to ``array<int>``, back, and both at once. Null stays null.
+
+    The third gives a struct of ``ids`` and ``decoded``. Use it where both are wanted: Spark would encode anew for a decoder put on an encoder.
 
     ``file`` is a tokenizer file on the driver, by default ``byte_bpe_50k.json`` in the folder that the environment variable
     TOKENIZER_DIR names. Executors get its content (a few MB) from Spark.
@@ -159,7 +163,16 @@ def codec(spark: SparkSession, file: str | None = None):
         decode = _tokenizer(definition.value).decode
         return pa.array([decode(one.values.to_numpy()) if one.is_valid else None for one in ids], pa.string())
 
-    return F.arrow_udf(encoded, ArrayType(IntegerType())), F.arrow_udf(decoded, StringType())
+    def both(texts: pa.Array) -> pa.Array:
+        parts = []
+        for start in range(0, max(len(texts), 1), AT_ONCE):
+            ids = encoded(texts.slice(start, AT_ONCE))
+            parts.append(pa.StructArray.from_arrays([ids, decoded(ids)], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
+
+    ids_type = ArrayType(IntegerType())
+    both_type = StructType([StructField("ids", ids_type), StructField("decoded", StringType())])
+    return F.arrow_udf(encoded, ids_type), F.arrow_udf(decoded, StringType()), F.arrow_udf(both, both_type)
 
 
 def ids_text(ids: Column) -> Column:

@@ -62,11 +62,13 @@ def test_bpe_equals_the_library():
     assert own.decode(np.array(ids)) == library.decode(ids, skip_special_tokens=False)  # not valid UTF-8
 
 
-def test_bpe_columns(spark, docs, texts, empty):
-    encode, decode = bpe.codec(spark)
-    rows = by_id(docs.select("doc_id", encode("text").alias("ids"), decode(encode("text")).alias("back")))
+def test_bpe_columns(spark, docs, texts, empty, monkeypatch):
+    monkeypatch.setattr(bpe, "AT_ONCE", 3)
+    encode, decode, both = bpe.codec(spark)
+    rows = by_id(docs.select("doc_id", encode("text").alias("ids"), decode(encode("text")).alias("back"), both("text").alias("both")))
     assert all(rows[i].back == t for i, t in enumerate(texts)) and rows[0].ids is None and rows[1].ids == []
-    assert empty.select(encode("text")).count() == 0
+    assert all(r.both.asDict() == {"ids": r.ids, "decoded": r.back} for r in rows.values())
+    assert empty.select(encode("text"), both("text")).count() == 0
 
 
 def test_components(spark):
