@@ -12,7 +12,6 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,7 +27,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: No word goes on beyond a space that something other than white space follows.
 _CUT, _NO_CUT = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 #: A worker remembers the ids of about this many words and pieces of text, each no longer than this many characters.
-REMEMBERED, SHORT = 120_000, 48
+REMEMBERED, SHORT = 80_000, 48
 #: Texts are encoded this many at a time, so that few of them are in memory twice.
 AT_ONCE = 500
 
@@ -136,11 +135,6 @@ class Tokenizer:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer(definition)
-
-
 def codec(spark: SparkSession, file: str | None = None):
     """Three column functions: text to ``array<int>``, back, and both at once. Null stays null.
 
@@ -151,19 +145,26 @@ def codec(spark: SparkSession, file: str | None = None):
     """
     with open(file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
+    ready: dict[str, Tokenizer] = {}  # a task's own, so that idle workers hold none
+
+    def tokenizer() -> Tokenizer:
+        if not ready:
+            ready["tokenizer"] = Tokenizer(definition.value)
+        return ready["tokenizer"]
 
     def encoded(texts: pa.Array) -> pa.Array:
-        encode = _tokenizer(definition.value).encode
+        encode = tokenizer().encode
         ids = [None if (text := one.as_py()) is None else encode(text) for one in texts]
         ends = np.cumsum([0, *(len(i or b"") // 4 for i in ids)]).astype("i4")
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(i or b"" for i in ids))])
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([i is None for i in ids]))
 
     def decoded(ids: pa.Array) -> pa.Array:
-        decode = _tokenizer(definition.value).decode
+        decode = tokenizer().decode
         return pa.array([decode(one.values.to_numpy()) if one.is_valid else None for one in ids], pa.string())
 
     def both(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # what this worker's earlier tasks and batches left
         parts = []
         for start in range(0, max(len(texts), 1), AT_ONCE):
             ids = encoded(texts.slice(start, AT_ONCE))
