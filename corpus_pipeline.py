@@ -44,10 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether decoding them gives the text back."""
-    *_, round_trip = bpe.codec(spark)
-    text = F.coalesce("text", F.lit(""))
-    tokens = docs.select("doc_id", "lang", "source", text.alias("text"), round_trip(text).alias("t"))
-    return tokens.select("doc_id", "lang", "source", F.size("t.ids").cast("long").alias("n_tokens"), (F.col("t.decoded") == F.col("text")).alias("exact"), "t.ids")
+    tokens = docs.select("doc_id", "lang", "source", bpe.codec(spark).checked(F.coalesce("text", F.lit(""))).alias("t"))
+    return tokens.select("doc_id", "lang", "source", F.size("t.ids").cast("long").alias("n_tokens"), "t.exact", "t.ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

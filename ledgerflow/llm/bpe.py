@@ -12,6 +12,8 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -19,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: How byte-level tokenizers divide a text into words before they merge bytes.
@@ -28,7 +30,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _CUT, _NO_CUT = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 #: A worker remembers the ids of about this many words and pieces of text, each no longer than this many characters.
 REMEMBERED, SHORT = 80_000, 48
-#: Texts are encoded this many at a time, so that few of them are in memory twice.
+#: Texts are decoded this many at a time, so that few of them are in memory twice.
 AT_ONCE = 500
 
 
@@ -135,13 +137,23 @@ class Tokenizer:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def codec(spark: SparkSession, file: str | None = None):
-    """Three column functions: text to ``array<int>``, back, and both at once. Null stays null.
+class Codec(NamedTuple):
+    """Column functions of one tokenizer; null stays null.
 
-    The third gives a struct of ``ids`` and ``decoded``. Use it where both are wanted: Spark would encode anew for a decoder put on an encoder.
+    Spark would encode anew for a decoder put on an encoder, so two of them do both at once.
+    """
+
+    encode: Callable[[Column], Column]  #: text to ``array<int>``
+    decode: Callable[[Column], Column]  #: ids to text
+    both: Callable[[Column], Column]  #: text to a struct of ``ids`` and ``decoded``
+    checked: Callable[[Column], Column]  #: text to a struct of ``ids`` and ``exact``, whether decoding them gives the text back
+
+
+def codec(spark: SparkSession, file: str | None = None) -> Codec:
+    """The functions of a tokenizer file.
 
-    ``file`` is a tokenizer file on the driver, by default ``byte_bpe_50k.json`` in the folder that the environment variable
-    TOKENIZER_DIR names. Executors get its content (a few MB) from Spark.
+    ``file`` is on the driver, by default ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    Executors get its content (a few MB) from Spark.
     """
     with open(file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
@@ -153,27 +165,33 @@ def codec(spark: SparkSession, file: str | None = None):
         return ready["tokenizer"]
 
     def encoded(texts: pa.Array) -> pa.Array:
-        encode = tokenizer().encode
-        ids = [None if (text := one.as_py()) is None else encode(text) for one in texts]
-        ends = np.cumsum([0, *(len(i or b"") // 4 for i in ids)]).astype("i4")
-        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(i or b"" for i in ids))])
-        return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([i is None for i in ids]))
+        pa.default_memory_pool().release_unused()  # what this worker's earlier tasks and batches left
+        encode, values, ends = tokenizer().encode, bytearray(), [0]
+        for text in texts:
+            if text.is_valid:
+                values += encode(text.as_py())
+            ends.append(len(values) // 4)
+        ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(values)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids, mask=texts.is_null())
 
     def decoded(ids: pa.Array) -> pa.Array:
         decode = tokenizer().decode
         return pa.array([decode(one.values.to_numpy()) if one.is_valid else None for one in ids], pa.string())
 
     def both(texts: pa.Array) -> pa.Array:
-        pa.default_memory_pool().release_unused()  # what this worker's earlier tasks and batches left
-        parts = []
-        for start in range(0, max(len(texts), 1), AT_ONCE):
-            ids = encoded(texts.slice(start, AT_ONCE))
-            parts.append(pa.StructArray.from_arrays([ids, decoded(ids)], ["ids", "decoded"]))
-        return pa.concat_arrays(parts)
+        ids = encoded(texts)
+        parts = [decoded(ids.slice(start, AT_ONCE)) for start in range(0, max(len(ids), 1), AT_ONCE)]
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays(parts)], ["ids", "decoded"])
+
+    def checked(texts: pa.Array) -> pa.Array:
+        ids, decode = encoded(texts), tokenizer().decode
+        exact = [decode(one.values.to_numpy()) == text.as_py() if one.is_valid else None for one, text in zip(ids, texts)]
+        return pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["ids", "exact"])
 
     ids_type = ArrayType(IntegerType())
     both_type = StructType([StructField("ids", ids_type), StructField("decoded", StringType())])
-    return F.arrow_udf(encoded, ids_type), F.arrow_udf(decoded, StringType()), F.arrow_udf(both, both_type)
+    checked_type = StructType([StructField("ids", ids_type), StructField("exact", BooleanType())])
+    return Codec(F.arrow_udf(encoded, ids_type), F.arrow_udf(decoded, StringType()), F.arrow_udf(both, both_type), F.arrow_udf(checked, checked_type))
 
 
 def ids_text(ids: Column) -> Column:

@@ -14,8 +14,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every text; digests stand for the ids and the decoded text."""
-    *_, round_trip = bpe.codec(spark)
-    tokens = _table(spark, folder, "documents").select("doc_id", round_trip(F.coalesce("text", F.lit(""))).alias("t")).select("doc_id", "t.*")
+    tokens = _table(spark, folder, "documents").select("doc_id", bpe.codec(spark).both(F.coalesce("text", F.lit(""))).alias("t")).select("doc_id", "t.*")
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(bpe.ids_text(F.col("ids")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -64,10 +64,11 @@ def test_bpe_equals_the_library():
 
 def test_bpe_columns(spark, docs, texts, empty, monkeypatch):
     monkeypatch.setattr(bpe, "AT_ONCE", 3)
-    encode, decode, both = bpe.codec(spark)
-    rows = by_id(docs.select("doc_id", encode("text").alias("ids"), decode(encode("text")).alias("back"), both("text").alias("both")))
+    encode, decode, both, checked = bpe.codec(spark)
+    rows = by_id(docs.select("doc_id", encode("text").alias("ids"), decode(encode("text")).alias("back"), both("text").alias("both"), checked("text").alias("checked")))
     assert all(rows[i].back == t for i, t in enumerate(texts)) and rows[0].ids is None and rows[1].ids == []
     assert all(r.both.asDict() == {"ids": r.ids, "decoded": r.back} for r in rows.values())
+    assert all(r.checked.asDict() == {"ids": r.ids, "exact": None if r.ids is None else True} for r in rows.values())
     assert empty.select(encode("text"), both("text")).count() == 0
 
 
