@@ -7,7 +7,6 @@ of labelled texts; nothing else is learned.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -41,27 +40,34 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
     return {r.lang: letters(" ".join(r.texts)) for r in sample.groupBy("lang").agg(F.sort_array(F.collect_list("text")).alias("texts")).collect()}
 
 
-@lru_cache(maxsize=4)
-def _compressors(model: tuple[tuple[str, bytes], ...], level: int) -> list[tuple[str, zstandard.ZstdCompressor]]:
-    def ready(sample: bytes) -> zstandard.ZstdCompressor:
+class Compressors(dict):
+    """For each level, the languages of a model with a compressor each, made when first asked for."""
+
+    def __init__(self, model: dict[str, bytes]):
+        self.model = sorted(model.items())
+
+    def __missing__(self, level: int) -> list[tuple[str, zstandard.ZstdCompressor]]:
+        self[level] = [(lang, self._ready(sample, level)) for lang, sample in self.model]
+        return self[level]
+
+    @staticmethod
+    def _ready(sample: bytes, level: int) -> zstandard.ZstdCompressor:
         content = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         content.precompute_compress(level=level)
         return zstandard.ZstdCompressor(dict_data=content, write_content_size=False)
 
-    return [(lang, ready(sample)) for lang, sample in model]
-
 
-def predict(model: tuple[tuple[str, bytes], ...], text: str | None) -> tuple[str, float, bool]:
+def predict(compressors: Compressors, text: str | None) -> tuple[str, float, bool]:
     """Language, confidence from 0 to 1, and whether the margin is wide enough to accept it.
 
     Confidence grows from 0 (two languages need the same number of bytes) to 1 by the relative margin over the second best. A text that is
     null or has no letters is ``und``, and so is every text if no language was learned.
     """
-    if not model or not text or next(filter(str.isalpha, text), None) is None:
+    if not compressors.model or not text or next(filter(str.isalpha, text), None) is None:
         return UNKNOWN, 0.0, False
     data = letters(text)
     for level in LEVELS:
-        sizes = sorted((len(c.compress(data)), lang) for lang, c in _compressors(model, level))
+        sizes = sorted((len(c.compress(data)), lang) for lang, c in compressors[level])
         margin = sizes[1][0] / sizes[0][0] - 1 if len(sizes) > 1 else 1.0
         if margin >= NARROW:
             break
@@ -70,11 +76,14 @@ def predict(model: tuple[tuple[str, bytes], ...], text: str | None) -> tuple[str
 
 def identifier(documents: DataFrame, model: dict[str, bytes]):
     """A column function from text to a struct of ``lang``, ``score`` and ``accepted``. The model is bounded by its sample sizes."""
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(sorted(model.items())))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    ready: list[Compressors] = []  # a task's own, so that idle workers hold none
     kind = StructType([StructField("lang", StringType()), StructField("score", DoubleType()), StructField("accepted", BooleanType())])
 
     def predicted(text: pa.Array) -> pa.Array:
-        columns = zip(*(predict(shared.value, one.as_py()) for one in text), strict=True) if len(text) else ([], [], [])
+        if not ready:
+            ready.append(Compressors(shared.value))
+        columns = zip(*(predict(ready[0], one.as_py()) for one in text), strict=True) if len(text) else ([], [], [])
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()), strict=True)], ["lang", "score", "accepted"])
 
     return F.arrow_udf(predicted, kind)
