@@ -107,6 +107,23 @@ def apply_defaults(rows: DataFrame, schema_columns: Sequence[tuple[str, str]], d
     return rows.select(*out)
 
 
+def complete_inserts(inserts: DataFrame, declared: Mapping[str, Mapping[str, object]]) -> DataFrame:
+    """Complete a log of inserted rows: every declared column of the row's table is named, in declared order.
+
+    ``inserts`` has ``target`` (the table's name) and ``cells``, a list of (name, value as text) for the columns given.
+    ``declared`` maps each table to its columns and their defaults. A column that a row omits gets its default; one given as
+    NULL stays NULL. Columns that aren't declared are dropped, and a row for an undeclared table gets NULL cells.
+    """
+    def cell(name: str, default: object) -> Column:
+        given = F.get(F.filter("cells", lambda c: c["name"] == name), F.lit(0))
+        return F.coalesce(given, F.struct(F.lit(name).alias("name"), F.lit(default).cast("string").alias("value")))
+
+    complete = F.lit(None)
+    for table, columns in declared.items():
+        complete = F.when(F.col("target") == table, F.array(*(cell(*c) for c in columns.items()))).otherwise(complete)
+    return inserts.withColumn("cells", complete)
+
+
 def assign_ids(rows: DataFrame, existing: DataFrame, id_col: str, order: Sequence[Column], new_col: str) -> DataFrame:
     """Give ``rows`` consecutive ids after the largest ``existing.id_col``, following ``order`` (a unique order).
 

@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import concat_text, int_div, int_mean, person_name, trunc_percent, week_diff
+from ledgerflow.functions import concat_text, fold_key, int_div, int_mean, person_name, trunc_percent, week_diff
 from ledgerflow.operators.changes import upsert_add
-from ledgerflow.operators.integrity import assign_ids
+from ledgerflow.operators.integrity import assign_ids, complete_inserts
 from ledgerflow.operators.ranking import top_k
 
 Tables = dict[str, DataFrame]
@@ -195,23 +195,37 @@ def restock_on_delivery(parts: DataFrame, order_parts: DataFrame, before: DataFr
                     (F.col("stock_qty") + F.coalesce(F.col("_add"), F.lit(0))).cast("bigint").alias("stock_qty"))
 
 
-PLACE_ORDER_REASONS = ("Part quantity must be more than zero!", "Job not found!", "This job is not active!",
-                       "Part not found")
+#: The columns that a caller may give when inserting into each table, with their defaults.
+INSERT_DEFAULTS = {
+    "jobs": {"model_id": None, "status": "Pending", "client_id": None, "mechanic_id": None, "issue_date": None, "finish_date": None},
+    "orders": {"job_id": None, "issue_date": None, "delivered": False},
+    "parts": {"serial_number": None, "description": None, "price": None, "vendor_id": None, "stock_qty": 0},
+    "parts_needed": {"job_id": None, "part_id": None, "quantity": 1},
+    "order_parts": {"order_id": None, "part_id": None, "quantity": 1},
+}
+
+
+def fill_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of inserted rows (seq, target, cells) with omitted columns filled by their defaults."""
+    return complete_inserts(spark.read.parquet(f"{folder.rstrip('/')}/repair_inserts.parquet"), INSERT_DEFAULTS)
+
+
+PLACE_ORDER_REASONS = ("quantity is not positive", "unknown job", "finished job", "unknown part")
 
 
 def place_orders(t: Tables, requests: DataFrame) -> dict[str, DataFrame]:
     """Place part orders (seq, job_id, serial_number, quantity) for active jobs.
 
     Rejects, in order: a quantity of 0 or less, an unknown job, a finished job, an unknown part serial (a serial
-    naming several parts is rejected as ambiguous). Accepted quantities go to the job's undated order, created
+    naming several parts is rejected as ambiguous; case and trailing spaces don't count). Accepted quantities go to the job's undated order, created
     when the job has none (new ids follow the job's earliest request), and are added to that order's line for
     the part or inserted as a new line. Additions commute, so the whole batch is applied at once.
     """
     jobs = t["jobs"].select(F.col("id").alias("_j"), F.col("status").alias("_status"))
-    parts = (t["parts"].groupBy(F.col("serial_number").alias("_sn"))
+    parts = (t["parts"].groupBy(fold_key(F.col("serial_number")).alias("_sn"))
              .agg(F.min("id").alias("part_id"), F.count(F.lit(1)).alias("_n")))
     r = (requests.join(jobs, F.col("job_id") == F.col("_j"), "left")
-         .join(parts, F.col("serial_number") == F.col("_sn"), "left"))
+         .join(parts, fold_key(F.col("serial_number")) == F.col("_sn"), "left"))
     q_bad, j_bad, done, p_bad = PLACE_ORDER_REASONS
     reason = (F.when(F.coalesce(F.col("quantity") <= 0, F.lit(True)), F.lit(q_bad))
               .when(F.col("_j").isNull(), F.lit(j_bad))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import dec_mean6, int_div, int_mean, person_name, round_percent, trunc_percent, week_diff
 from ledgerflow.operators.changes import append_rows, delete_where, update_where, upsert_add
-from ledgerflow.operators.integrity import apply_defaults, assign_ids
+from ledgerflow.operators.integrity import apply_defaults, assign_ids, complete_inserts
 from ledgerflow.operators.joins import not_in
 from ledgerflow.operators.ranking import argmax_per_group, global_dense_rank, top_values_per_group
 from ledgerflow.operators.sequential import admit_under_quota, fold_balance
@@ -84,6 +84,19 @@ def test_append_rows_converts_text(spark):
     assert got[3].id is None and got[3].at is None
 
 
+def test_omitted_cells_get_defaults(spark):
+    given = [
+        (1, "orders", [("delivered", None), ("job_id", "7")]), (2, "orders", [("issue_date", "2020-01-02")]), (3, "orders", None),
+        (4, "parts", [("price", "1.50"), ("other", "x")]), (5, "unknown", [("a", "b")]), (6, None, []),
+    ]
+    rows = spark.createDataFrame(given, "seq int, target string, cells array<struct<name string, value string>>")
+    declared = {"orders": {"job_id": None, "issue_date": None, "delivered": False}, "parts": {"price": None, "stock_qty": 0}}
+    got = {r.seq: r.cells and {c.name: c.value for c in r.cells} for r in complete_inserts(rows, declared).collect()}
+    omitted = {"job_id": None, "issue_date": None, "delivered": "false"}
+    assert got == {1: omitted | {"job_id": "7", "delivered": None}, 2: omitted | {"issue_date": "2020-01-02"}, 3: omitted,
+                   4: {"price": "1.50", "stock_qty": "0"}, 5: None, 6: None}
+
+
 def test_apply_defaults_keeps_explicit_null(spark):
     rows = spark.createDataFrame([(1, None)], "id bigint, mechanic_id bigint")
     out = apply_defaults(rows, [("id", "bigint"), ("status", "string"), ("mechanic_id", "bigint"), ("delivered", "boolean")],
