@@ -36,10 +36,14 @@ def _mechanics(t: Tables) -> DataFrame:
                                  person_name(F.col("first_name"), F.col("last_name")).alias("mechanic"))
 
 
-def _line_spend(t: Tables) -> DataFrame:
-    """Per order: spend (price x quantity), price sum (quantity ignored) and quantity, over lines of existing parts."""
+def _line_spend(t: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """Per order: spend (price x quantity), price sum (quantity ignored) and quantity, over lines of existing parts.
+
+    With ``orders`` (order_id), only their lines are priced.
+    """
+    lines = t["order_parts"] if orders is None else t["order_parts"].join(orders, "order_id", "left_semi")
     parts = t["parts"].select(F.col("id").alias("part_id"), "price")
-    return (t["order_parts"].join(parts, "part_id")
+    return (lines.join(parts, "part_id")
             .groupBy("order_id").agg(F.sum(F.col("price") * F.col("quantity")).alias("spend"),
                                      F.sum("price").alias("price_sum"), F.sum("quantity").alias("qty")))
 
@@ -87,12 +91,16 @@ def available(t: Tables) -> DataFrame:
 def recent_spend(t: Tables, as_of: dt.date = AS_OF, weeks: int = 3) -> DataFrame:
     """One total of price x quantity for orders issued at most ``weeks`` week boundaries before ``as_of``."""
     orders = t["orders"].where(F.col("issue_date").isNotNull() & (week_diff(F.col("issue_date"), F.lit(as_of)) <= weeks))
-    spend = _line_spend(t).join(orders.select(F.col("id").alias("order_id")), "order_id")
+    spend = _line_spend(t, orders.select(F.col("id").alias("order_id")))
     return spend.agg(F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(38,2)").alias("parts_total"))
 
 
-def _spend_per_job(t: Tables) -> DataFrame:
-    return (t["orders"].select(F.col("id").alias("order_id"), "job_id").join(_line_spend(t), "order_id")
+def _spend_per_job(t: Tables, jobs: DataFrame | None = None) -> DataFrame:
+    """Per job: spend and price sum of its orders' lines. With ``jobs`` (job_id), only their orders are priced."""
+    orders = t["orders"].select(F.col("id").alias("order_id"), "job_id")
+    if jobs is not None:
+        orders = orders.join(jobs, "job_id", "left_semi")
+    return (orders.join(_line_spend(t, None if jobs is None else orders.select("order_id")), "order_id")
             .groupBy("job_id").agg(F.sum("spend").alias("spend"), F.sum("price_sum").alias("price_sum")))
 
 
@@ -119,7 +127,7 @@ def worst_model(t: Tables) -> DataFrame:
     per_model = t["jobs"].groupBy("model_id").agg(F.count(F.lit(1)).alias("times_serviced"))
     top = top_k(per_model, 1, [F.col("times_serviced").desc(), F.col("model_id").asc()])
     jobs = t["jobs"].select(F.col("id").alias("job_id"), "model_id").join(top.select("model_id"), "model_id", "left_semi")
-    spend = jobs.join(_spend_per_job(t), "job_id").groupBy("model_id").agg(F.sum("spend").alias("spend"))
+    spend = jobs.join(_spend_per_job(t, jobs.select("job_id")), "job_id").groupBy("model_id").agg(F.sum("spend").alias("spend"))
     models = t["models"].select(F.col("id").alias("model_id"), "name")
     j = top.join(models, "model_id").join(spend, "model_id", "left")
     return j.select("name", F.col("times_serviced").cast("bigint"),
@@ -175,8 +183,8 @@ def job_price(t: Tables, requests: DataFrame) -> DataFrame:
 
     Quantity is ignored, as the source function does; unknown jobs and jobs without lines give 0.
     """
-    per_job = _spend_per_job(t).select("job_id", "price_sum")
     reqs = requests.select("request_id", "job_id").dropDuplicates(["request_id"])
+    per_job = _spend_per_job(t, reqs.select("job_id")).select("job_id", "price_sum")
     return reqs.join(per_job, "job_id", "left").select(
         "request_id", "job_id", F.coalesce(F.col("price_sum"), F.lit(0)).cast("decimal(18,2)").alias("price_sum"))
 
