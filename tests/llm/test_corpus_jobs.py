@@ -238,6 +238,19 @@ def test_host_quality(docs, texts, empty, spark):
     assert host_quality.judge(empty).count() == 0
 
 
+def test_hosts_fail_by_any_rule(spark):
+    good = " ".join(f"word{i}" for i in range(40))
+    odd = {  # made-up junk
+        "symbols": " ".join(f"fr{i}om***" for i in range(40)), "short": " ".join("abcdefghijklmnopqrstuvwxyz0123456789"), "long": " ".join(f"{i}abcdefghijkl" for i in range(40)),
+        "lines": "\n".join([good, *["one more", "and on"] * 3]),
+    }
+    chinese = " ".join(chr(0x4E00 + i) * 15 for i in range(40))
+    rows = [(host, text if i % 10 else good) for host, text in odd.items() for i in range(100)] + [(host, text) for host, text in (("clean", good), ("unspaced", chinese)) for _ in range(100)]
+    judged = host_quality.judge(spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, source string, text string"))
+    assert judged.where("base_failed").count() == 0
+    assert {r.source: r["count"] for r in judged.where("kept").groupBy("source").count().collect()} == {"clean": 100, "unspaced": 100}
+
+
 def test_licenses(docs, spark):
     rng = random.Random(8)
     lines = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "This work is licensed under the GNU General Public License, version 3.", "All of it is under a license of our own."]
