@@ -3,8 +3,9 @@
 Every distinct text has a signature of 160 minima, each the smallest of its shingle hashes under another permutation. The
 forest holds 40 orders of the texts: each order sorts them by the signature's values, beginning at another place. Texts
 that share a prefix of an order form a region, and only they are compared. A prefix is four values deep; where
-that leaves too many texts in a region, the region is divided by the next value, and so on. Two texts with three quarters
-of their shingles in common share a four-value prefix in some order with a probability of 1 - 3e-7.
+that leaves too many texts in a region, the region is divided by the next value, and so on. What such a division parts is compared
+afterwards, between the groups found by then. Two texts with three quarters of their shingles in common share a four-value prefix in
+some order with a probability of 1 - 3e-7.
 
 Comparisons use the full shingle sets. A region yields the links that hold its parts together and no list of all pairs.
 """
@@ -30,6 +31,8 @@ ORDERS, SHALLOW, DEEP = 40, 4, 8
 REGION_TEXTS, REGION_SHINGLES = 1000, 2_000_000
 #: Links need this share of common shingles, in percent.
 PERCENT = 75
+#: Of 160 minima, two texts with a link have 120 in common on average, and fewer than this with a probability of about 1e-8.
+COMMON_MINIMA = 88
 
 _PERMUTE = np.random.default_rng(40).integers(0, 2**31, ORDERS * SHALLOW, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -68,7 +71,8 @@ def _regions(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Columns ``region`` and ``id``: which texts to compare with each other. Then the regions that this leaves compared in part.
 
     Regions that hold the same texts in several orders are kept once. A region that is too large at full depth is dealt at
-    random, differently in each order, into parts that all hold its first text; ``_across`` compares what these parts leave apart.
+    random, differently in each order, into parts that all hold its first text. ``_across`` compares what the division of a
+    four-value region leaves apart.
     """
     places, found, crowded = _places(texts), [], None
     for depth in range(SHALLOW, DEEP + 1):
@@ -82,14 +86,15 @@ def _regions(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         large = sizes.where("parts > 1 and n > 2")
         if large.isEmpty():
             break
+        if depth == SHALLOW:
+            once = large.groupBy("n", "first", "members").agg(F.min("region").alias("region"), F.max("parts").alias("parts"))
+            crowded = stored(rows.join(once.select("region", "parts"), "region").select("region", "parts", "id", "n_shingles"), "crowded")
         if depth < DEEP:
             places = stored(rows.join(large.select("region"), "region", "left_semi").drop("region"), "places")
         else:
             part = lambda k: F.xxhash64("region", k).alias("region")
             found.append(rows.join(large.select("region", "parts"), "region").select(part(F.pmod(F.xxhash64("id", "tree"), "parts")), "id"))
             found.append(large.select("region", "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("k")).select(part(F.col("k")), F.col("first").alias("id")))
-            once = large.groupBy("n", "first", "members").agg(F.min("region").alias("region"), F.max("parts").alias("parts"))
-            crowded = stored(rows.join(once.select("region", "parts"), "region").select("region", "parts", "id", "n_shingles"), "crowded")
     return reduce(DataFrame.unionByName, found).distinct(), crowded
 
 
@@ -110,6 +115,18 @@ def _across(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     return every.unionByName(outside).select(F.xxhash64("region", "part", "strip").alias("region"), "id").distinct()
 
 
+def _promising(block: pa.Table) -> pa.Table:
+    """The texts of a block whose signature is close to that of a text in another group."""
+    signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), "<u2").reshape(len(block), -1)[:, : ORDERS * SHALLOW]
+    group = np.unique(block["group"].to_numpy(), return_inverse=True)[1]
+    largest, close = np.bincount(group).argmax(), np.zeros(len(block), bool)
+    for i in np.flatnonzero(group != largest):
+        near = ((signatures == signatures[i]).sum(axis=1) >= COMMON_MINIMA) & (group != group[i])
+        close |= near
+        close[i] |= near.any()
+    return block.select(["region", "id"]).filter(pa.array(close))
+
+
 def linked(sets: list[np.ndarray]) -> np.ndarray:
     """For each set, the first set that it is linked with, directly or through others."""
     sizes = np.array([len(s) for s in sets])
@@ -160,7 +177,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     regions, crowded = _regions(texts.drop("set_id"))
     groups = components(links(regions))
     if crowded is not None:
-        groups = components(groups.toDF("a", "b").unionByName(links(_across(crowded, groups))))
+        known = texts.select("id", "signature").join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        blocks = _across(crowded, groups)
+        promising = blocks.join(known, "id").select("region", "id", "signature", "group").groupBy("region").applyInArrow(_promising, blocks.schema)
+        groups = components(groups.toDF("a", "b").unionByName(links(promising)))
     group_of_set = texts.join(groups.withColumnRenamed("node", "id"), "id", "left").select("set_id", F.coalesce("component", "id").alias("group"))
     out = sketches.join(group_of_set, "set_id", "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).alias("group"))
     group = F.when(F.col("id").isNotNull(), F.coalesce("group", "id"))

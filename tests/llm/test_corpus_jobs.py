@@ -114,6 +114,18 @@ def test_crowded_regions_are_compared_completely(spark, monkeypatch):
     assert {(a, b) for a in range(6, 12) for b in range(12)} <= together
 
 
+def test_links_survive_the_division_of_regions(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "REGION_TEXTS", 2)
+    texts = []
+    for seed in (32, 74, 133):  # invented texts: ten near copies, and one linked with two of them that shares no longer prefix with any
+        rng = random.Random(seed)
+        words = [f"w{rng.randrange(10**6)}" for _ in range(304)]
+        texts += [" ".join("new" if i in places else w for i, w in enumerate(words)) for places in (*({i} for i in range(10)), range(30, 300, 36))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == plain_groups(texts)[1]
+
+
 @pytest.mark.parametrize("most", [1000, 2])
 def test_near_duplicates(docs, texts, empty, monkeypatch, most):
     monkeypatch.setattr(near_dedup, "REGION_TEXTS", most)
