@@ -18,6 +18,9 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 SAMPLE_TEXTS, SAMPLE_CHARS = 200, 1500
 #: Compression levels: the second is slower, finds more in short texts, and decides where the first leaves a narrow margin.
 LEVELS = 6, 12
+#: Longer texts are compressed in pieces of this many bytes. A dictionary saves most at the beginning, so that the margin between two
+#: languages would shrink with the length of a text compressed as one.
+PIECE = 16_000
 #: A prediction is rejected if the second-best language needs less than this share of bytes more.
 NARROW = 0.004
 UNKNOWN = "und"
@@ -66,8 +69,9 @@ def predict(compressors: Compressors, text: str | None) -> tuple[str, float, boo
     if not compressors.model or not text or next(filter(str.isalpha, text), None) is None:
         return UNKNOWN, 0.0, False
     data = letters(text)
+    pieces = [data[i : i + PIECE] for i in range(0, len(data), PIECE)]
     for level in LEVELS:
-        sizes = sorted((len(c.compress(data)), lang) for lang, c in compressors[level])
+        sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in compressors[level])
         margin = sizes[1][0] / sizes[0][0] - 1 if len(sizes) > 1 else 1.0
         if margin >= NARROW:
             break

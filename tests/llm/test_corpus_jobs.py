@@ -200,6 +200,15 @@ def test_languages(spark, empty):
     assert df.select(nothing("text").alias("p")).where("p.lang != 'und'").count() == 0
 
 
+def test_long_texts_keep_their_language():
+    rng = random.Random(7)
+    stems = {lang: ["".join(rng.choices(sounds, k=rng.randint(2, 4))) for _ in range(3000)] for lang, sounds in (("aa", ["ti", "on", "the", "er", "a"]), ("bb", ["un", "sch", "er", "ei", "a"]))}  # invented languages
+    say = lambda lang, n: " ".join(rng.choices(stems[lang], k=n))
+    compressors = language.Compressors({lang: language.letters(say(lang, 5000)) for lang in stems})
+    short, long = (language.predict(compressors, say("aa", n)) for n in (2000, 1_000_000))
+    assert short[0] == long[0] == "aa" and short[2] and long[2] and long[1] > 0.8 * short[1]
+
+
 def test_url_rules_reach_aliases(spark):
     canonical = '<link rel="canonical" href="http://{}">'.format
     pages = [  # invented addresses
