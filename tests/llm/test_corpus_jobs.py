@@ -209,6 +209,13 @@ def test_long_texts_keep_their_language():
     assert short[0] == long[0] == "aa" and short[2] and long[2] and long[1] > 0.8 * short[1]
 
 
+def test_copies_take_one_place_in_the_sample(spark):
+    texts = [f"text {chr(97 + i)}{chr(98 + i)}" for i in range(20)]  # made up
+    rows = [(t, "aa") for t in texts for _ in range(language.SAMPLE_TEXTS)]
+    sample = language.learn(spark.createDataFrame(rows, "text string, lang string"))["aa"].decode()
+    assert sorted(sample.split()) == sorted(" ".join(texts).split())
+
+
 def test_url_rules_reach_aliases(spark):
     canonical = '<link rel="canonical" href="http://{}">'.format
     pages = [  # invented addresses
