@@ -2,7 +2,7 @@
 
 A text is cut wherever the hash of its last seven bytes ends in enough one bits, so that an edit moves only the cuts around
 it. Every piece gives one letter. The block size (the number of one bits) follows from the text's length, for 32 to 64 pieces as
-a rule; a fingerprint holds the letters for it and for the next one, so that texts up to twice as long can be compared too.
+a rule. Where a text repeats itself no hash may end so for long; there fewer one bits are enough for a cut. A fingerprint holds the letters for it and for the next one, so that texts up to twice as long can be compared too.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ WINDOW, LEAST_PIECES = 7, 32
 LETTERS = np.frombuffer((ascii_letters + digits + "+/").encode(), np.uint8)
 #: Without this many letters in a row in common, two fingerprints are taken as unrelated.
 COMMON_RUN = 4
+#: Pieces of more blocks than this are cut again, so that half a text still gives COMMON_RUN letters.
+LONGEST = 4
 ROWS_PER_RANGE, MOST_RANGES = 20_000, 10_000
 
 
@@ -32,6 +34,21 @@ def _window_hashes(data: np.ndarray) -> np.ndarray:
     return (total >> np.uint64(32)).astype(np.uint32)
 
 
+def _cut_again(hashes: np.ndarray, starts: np.ndarray, ones: int) -> np.ndarray:
+    """The starts of pieces, with more in those that are too long: at fewer one bits, and a block apart at least."""
+    for fewer in reversed(range(min(ones, 23))):
+        bounds, ends = np.append(starts, len(hashes)), np.uint32((1 << fewer) - 1)
+        more = []
+        for i in np.flatnonzero(np.diff(bounds) > LONGEST << ones):
+            at, end = int(bounds[i]), int(bounds[i + 1])
+            found = np.flatnonzero(hashes[at : end - 1] & ends == ends) + at + 1
+            while (k := np.searchsorted(found, at + (1 << ones))) < len(found):
+                at = int(found[k])
+                more.append(at)
+        starts = np.sort(np.concatenate([starts, np.array(more, starts.dtype)]))
+    return starts
+
+
 def fingerprint(text: bytes) -> str:
     """Block size and letters of a whole text; an empty text gives ``0::``."""
     data = np.frombuffer(text, np.uint8)
@@ -41,7 +58,7 @@ def fingerprint(text: bytes) -> str:
     def letters(ones: int) -> str:
         ends = np.uint32((1 << min(ones, 23)) - 1)
         starts = np.concatenate([[0], np.flatnonzero(hashes & ends == ends) + 1])
-        starts = starts[starts < len(data)]
+        starts = _cut_again(hashes, starts[starts < len(data)].astype(np.int64), ones)
         return LETTERS[np.add.reduceat(values, starts) & 63].tobytes().decode() if len(starts) else ""
 
     return f"{size}:{letters(size)}:{letters(size + 1)}"

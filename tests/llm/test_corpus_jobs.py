@@ -172,6 +172,14 @@ def test_fingerprints(docs, texts, monkeypatch, spark, empty):
     assert fingerprints.fingerprint(b"") == "0::"
 
 
+def test_repetitive_texts_have_enough_pieces():
+    rng = random.Random(9)
+    for passage in ("long ", "no end\r\n", "aaaa", invented(rng, 12) + " "):  # made up
+        text = (passage * 4000)[:16_000].encode()
+        changed = text[:8000] + invented(rng, 3000).encode()[:8000]
+        assert 0.3 < fingerprints.likeness(fingerprints.fingerprint(text), fingerprints.fingerprint(changed)) < 0.8
+
+
 def test_mixing(docs, texts, empty):
     rows = mixing.mix(docs, [3, 1, 2], 1.5).collect()
     assert len(rows) == len(texts) + 1 and sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs.repartition(2), [3, 1, 2], 1.5).collect()))
