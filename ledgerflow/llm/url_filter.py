@@ -50,10 +50,21 @@ def address(url: Column) -> Column:
     return F.when(host_of(url) != "", F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""), query))
 
 
+def _resolved(to: Column, url: Column) -> Column:
+    """The full address of one without scheme and host, as seen from the page ``url``."""
+    path, rest = F.regexp_extract(to, r"(?s)^[^?#]*", 0), F.regexp_extract(to, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_extract(path_of(url), r"(?s)^(.*/)", 1)
+    whole = F.when(path.startswith("/"), path).when(path == "", path_of(url)).otherwise(F.concat(F.when(folder == "", F.lit("/")).otherwise(folder), path))
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+    step = lambda done, part: F.when(part == "..", up(done)).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+    parts = F.aggregate(F.split(F.regexp_replace(whole, "^/", ""), "/"), F.array().cast("array<string>"), step)
+    return F.concat(F.lit("http://"), host_of(url), F.lit("/"), F.array_join(parts, "/"), rest)
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Links ``a`` to ``b`` from each page's address to its canonical address and to where it redirects.
 
-    Reads link elements with ``rel=canonical`` and meta elements with ``http-equiv=refresh``. A relative address is taken within the page's host.
+    Reads link elements with ``rel=canonical`` and meta elements with ``http-equiv=refresh``. A relative address is taken from the page's own.
     """
     tags = F.regexp_extract_all(html, F.lit(r"(?is)<(?:link|meta)\b[^>]*(?:canonical|refresh)[^>]*>"), F.lit(0))
     tag = pages.select(F.col(url).alias("url"), F.explode(tags).alias("tag"))
@@ -61,7 +72,7 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     refresh = F.when(F.col("tag").rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?refresh\b"), F.regexp_extract("tag", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
     found = tag.select("url", F.coalesce(canonical, refresh).alias("to")).where("to != ''")
     within = F.when(F.col("to").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("to")).when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to"))
-    to = within.when(F.col("to").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), "to"))
+    to = within.when(~F.col("to").rlike("^[A-Za-z][A-Za-z0-9+.-]*:") & (host_of(F.col("url")) != ""), _resolved(F.col("to"), F.col("url")))
     return found.select(address(F.col("url")).alias("a"), address(to).alias("b"))
 
 

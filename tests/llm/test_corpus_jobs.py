@@ -240,6 +240,12 @@ def test_url_rules_reach_aliases(spark):
     assert url_filter.judge(df.limit(0), rules).count() == 0
 
 
+def test_relative_links_start_from_the_page(spark):
+    links = {"de/x.html": "a.example/b/de/x.html", "../x": "a.example/x", "?p=2": "a.example/b/c?p=2", "/top/./y": "a.example/top/y", "../../../z": "a.example/z", "//b.example/q": "b.example/q", "mailto:me": None}  # invented addresses
+    pages = spark.createDataFrame([("http://a.example/b/c?old=1", f'<link rel="canonical" href="{to}">') for to in links], "url string, html string")
+    assert sorted(str(r.b) for r in url_filter.page_links(pages).collect()) == sorted(map(str, links.values()))
+
+
 def test_shards(spark, docs, texts, empty, tmp_path):
     rows = sharding.shard(docs, 4, str(tmp_path)).collect()
     places = defaultdict(list)
