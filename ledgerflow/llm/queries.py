@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, fingerprints, host_quality, language, licenses, line_dedup, mixing, near_dedup, sharding, url_filter
+from ledgerflow.llm import bpe, fingerprints, host_quality, language, licenses, line_dedup, mixing, near_dedup, phrases, sharding, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def judge_hosts(spark: SparkSession, folder: str) -> DataFrame:
 def find_license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in the documents, with its family."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return phrases.mine(_table(spark, folder, "documents"))
