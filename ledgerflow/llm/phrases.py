@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerflow.session import stored
 
 #: Texts are counted in slices of about so many bytes, and the counts merged in as many parts as there are slices.
-SLICE_BYTES = 2**24
+SLICE_BYTES = 2**23
 #: What ends a piece of text. No phrase goes beyond it.
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
 
@@ -37,14 +37,19 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield batch.slice(start)
 
 
+def _words(texts: pa.Array) -> pa.DictionaryArray:
+    """The words of all texts in lower case, with "." behind each piece."""
+    marked = pc.replace_substring_regex(pc.ascii_lower(texts), PIECE_END, " . ")
+    words = pc.ascii_split_whitespace(pc.binary_join_element_wise(marked, pa.scalar(" ."), pa.scalar(""))).flatten()
+    return words.filter(pc.not_equal(words, "")).dictionary_encode()
+
+
 def _edges(lang: str, texts: pa.Array) -> pa.Table:
     """Every word's run of three with its occurrences: ``node`` (language, tab, two words) and ``next``.
 
     ``next`` is empty where the piece ends with the node, and null where it ends with the node's first and only word.
     """
-    marked = pc.replace_substring_regex(pc.ascii_lower(texts), PIECE_END, " . ")
-    words = pc.ascii_split_whitespace(pc.binary_join_element_wise(marked, pa.scalar(" ."), pa.scalar(""))).flatten()
-    words = words.filter(pc.not_equal(words, "")).dictionary_encode()
+    words = _words(texts)
     first, names = words.indices, words.dictionary
     end = pc.index(names, ".").as_py()
     ahead = lambda n: pa.concat_arrays([first.slice(n), pa.array([end] * min(n, len(first)), first.type)])
@@ -61,6 +66,7 @@ def _count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batch):
             for lang in pc.unique(part["lang"]).to_pylist():
                 yield from _edges(lang, part.filter(pc.equal(part["lang"], lang))["text"]).to_batches(max_chunksize=50_000)
+            pa.default_memory_pool().release_unused()
 
 
 def _sum(table: pa.Table, *keys: str) -> pa.Table:
@@ -74,7 +80,7 @@ def _merge_edges(least: int):
         edges, new = None, []
         for batch in batches:
             new.append(pa.Table.from_batches([batch]))
-            if sum(map(len, new)) > max(2**20, len(edges or ())):
+            if sum(map(len, new)) > max(2**18, len(edges or ())):
                 edges, new = _sum(pa.concat_tables([*([edges] if edges else []), *new]), "node", "next"), []
         if not edges and not new:
             return
