@@ -24,11 +24,12 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from ledgerflow.llm.components import components
 from ledgerflow.llm.membership import likely_among
 from ledgerflow.llm.shingles import shingle_set
+from ledgerflow.llm.workers import lean
 from ledgerflow.session import stored
 
 ORDERS, SHALLOW, DEEP = 40, 4, 8
-#: A region with more texts, or more shingles, than this is divided.
-REGION_TEXTS, REGION_SHINGLES = 1000, 2_000_000
+#: A region with more texts than this, or heavier ones, is divided. A text weighs as much as it has shingles, or a tenth of its bytes if that is more.
+REGION_TEXTS, REGION_WEIGHT, BYTES = 1000, 500_000, 10
 #: Links need this share of common shingles, in percent.
 PERCENT = 75
 #: Of 160 minima, two texts with a link have 120 in common on average, and fewer than this with a probability of about 1e-8.
@@ -46,15 +47,17 @@ def signature(shingles: np.ndarray) -> bytes:
     return np.concatenate([values, values[: DEEP - SHALLOW]]).tobytes()
 
 
-@F.arrow_udf(StructType([StructField("n_shingles", LongType()), StructField("set_id", BinaryType()), StructField("signature", BinaryType())]))
+@F.arrow_udf(StructType([StructField("n_shingles", LongType()), StructField("weight", LongType()), StructField("set_id", BinaryType()), StructField("signature", BinaryType())]))
+@lean
 def _sketch(text: pa.Array) -> pa.Array:
-    sizes, ids, signatures = [], [], []
+    sizes, weights, ids, signatures = [], [], [], []
     for one in text:
         shingles = shingle_set(one.as_py())
         sizes.append(len(shingles))
+        weights.append(max(len(shingles), len(one.as_py() or b"") // BYTES))
         ids.append(xxhash.xxh3_128_digest(shingles.tobytes()))
         signatures.append(signature(shingles))
-    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(signatures, pa.binary())], ["n_shingles", "set_id", "signature"])
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(weights, pa.int64()), pa.array(ids, pa.binary()), pa.array(signatures, pa.binary())], ["n_shingles", "weight", "set_id", "signature"])
 
 
 def _places(texts: DataFrame) -> DataFrame:
@@ -76,9 +79,9 @@ def _regions(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """
     places, found, crowded = _places(texts), [], None
     for depth in range(SHALLOW, DEEP + 1):
-        rows = places.select("id", "n_shingles", "signature", "tree", _prefix(depth).alias("region"))
-        sizes = rows.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members"))
-        parts = F.greatest(F.ceil(F.col("n") / REGION_TEXTS), F.ceil(F.col("weight") / REGION_SHINGLES)).alias("parts")
+        rows = places.select("id", "weight", "signature", "tree", _prefix(depth).alias("region"))
+        sizes = rows.groupBy("region").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        parts = F.greatest(F.ceil(F.col("n") / REGION_TEXTS), F.ceil(F.col("weight") / REGION_WEIGHT)).alias("parts")
         sizes = stored(sizes.where("n > 1").select("*", parts), "regions")
         once = sizes.where("parts = 1 or n = 2").groupBy("n", "first", "members").agg(F.min("region").alias("region"))
         once = stored(once.select("region"), "compared")
@@ -88,7 +91,7 @@ def _regions(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             break
         if depth == SHALLOW:
             once = large.groupBy("n", "first", "members").agg(F.min("region").alias("region"), F.max("parts").alias("parts"))
-            crowded = stored(rows.join(once.select("region", "parts"), "region").select("region", "parts", "id", "n_shingles"), "crowded")
+            crowded = stored(rows.join(once.select("region", "parts"), "region").select("region", "parts", "id", "weight"), "crowded")
         if depth < DEEP:
             places = stored(rows.join(large.select("region"), "region", "left_semi").drop("region"), "places")
         else:
@@ -107,7 +110,7 @@ def _across(crowded: DataFrame, groups: DataFrame) -> DataFrame:
     rows = crowded.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
     largest = rows.groupBy("region", "group").agg(F.count("*").alias("n")).groupBy("region").agg(F.max(F.struct("n", "group"))["group"].alias("largest"))
     rows = stored(rows.join(largest, "region").withColumn("outside", F.col("group") != F.col("largest")), "outside")
-    apart = rows.where("outside").groupBy("region").agg(F.greatest(F.ceil(F.count("*") / REGION_TEXTS), F.ceil(F.sum("n_shingles") / REGION_SHINGLES)).alias("strips"))
+    apart = rows.where("outside").groupBy("region").agg(F.greatest(F.ceil(F.count("*") / REGION_TEXTS), F.ceil(F.sum("weight") / REGION_WEIGHT)).alias("strips"))
     rows = rows.join(apart, "region").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("strip", F.pmod(F.xxhash64("id"), "strips"))
     upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     every = rows.select("region", "part", upto("strips").alias("strip"), "id")
@@ -166,15 +169,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     rows = documents.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text"))
     sketches = stored(rows.select("id", _sketch("text").alias("s")).select("id", "s.*"), "sketches")
-    texts = sketches.where("id is not null and n_shingles > 0").groupBy("set_id", "n_shingles", "signature").agg(F.min("id").alias("id"))
+    texts = sketches.where("id is not null and n_shingles > 0").groupBy("set_id", "n_shingles", "signature").agg(F.min("id").alias("id"), F.max("weight").alias("weight"))
     texts = stored(texts, "texts")
 
     def links(regions: DataFrame) -> DataFrame:
         members = stored(regions, "members")
         ends = documents.select(F.col(key).alias("a"), F.col(key).alias("b")).schema
-        return members.join(likely_among(rows, "id", members), "id").groupBy("region").applyInArrow(_compare, ends)
+        return members.join(likely_among(rows, "id", members), "id").groupBy("region").applyInArrow(lambda region: lean(_compare)(region), ends)
 
-    regions, crowded = _regions(texts.drop("set_id"))
+    regions, crowded = _regions(texts.select("id", "weight", "signature"))
     groups = components(links(regions))
     if crowded is not None:
         known = texts.select("id", "signature").join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))

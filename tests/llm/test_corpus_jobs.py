@@ -105,7 +105,7 @@ def plain_groups(texts):
 
 def test_crowded_regions_are_compared_completely(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "REGION_TEXTS", 3)
-    crowded = spark.createDataFrame([(r, 4, i, 10) for r in (7, 8) for i in range(12)], "region long, parts long, id long, n_shingles long")
+    crowded = spark.createDataFrame([(r, 4, i, 10) for r in (7, 8) for i in range(12)], "region long, parts long, id long, weight long")
     groups = spark.createDataFrame([(i, 0) for i in range(6)] + [(6, 6), (7, 6)], "node long, component long")
     blocks = defaultdict(set)
     for row in near_dedup._across(crowded, groups).collect():
@@ -157,6 +157,9 @@ def test_index_finds_exactly_its_lines():
     rng = np.random.default_rng(3)
     keys = rng.integers(0, 2**63, (5000, 2), dtype=np.uint64)
     table = pa.table({"line": pa.array([k.tobytes() for k in keys[:3000]], pa.binary()), "n": np.arange(3, 3003), "last": np.arange(3000) * 7})
+    keys[1, 0] = keys[0, 0]
+    keys[2:4, 1] = keys[0, 1]
+    table = table.set_column(0, "line", pa.array([k.tobytes() for k in keys[:3000]], pa.binary()))
     counts, last = line_dedup.lookup(line_dedup.build_shard(table).to_pylist()[0], keys)
     assert counts.tolist() == [*range(3, 3003), *[0] * 2000] and last[:3000].tolist() == [i * 7 for i in range(3000)]
 
