@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
 
 from ledgerflow.llm.shingles import mixed
+from ledgerflow.llm.workers import lean
 from ledgerflow.session import stored
 
 SPACE = b" \t\n\x0b\x0c\r"
@@ -35,12 +36,14 @@ def _line_keys(text: bytes | None) -> Iterator[tuple[int, bytes]]:
 
 
 @F.arrow_udf(ArrayType(BinaryType()))
+@lean
 def _distinct_keys(text: pa.Array) -> pa.Array:
     return pa.array([list({key for _, key in _line_keys(one.as_py())}) for one in text], pa.list_(pa.binary()))
 
 
 def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    return mixed(keys + np.uint64(level)) % np.uint64(size)
+    """Where each 16-byte hash falls. Both halves count, so that two lines alike in one of them part at some level."""
+    return mixed(keys[:, 0] + mixed(keys[:, 1] + np.uint64(level))) % np.uint64(size)
 
 
 def build_shard(lines: pa.Table) -> pa.Table:
@@ -50,7 +53,7 @@ def build_shard(lines: pa.Table) -> pa.Table:
     on to the next, shorter array. A line's number is the count of bits set before its own.
     """
     keys = np.frombuffer(b"".join(lines["line"].to_pylist()), "<u8").reshape(-1, 2)
-    left, levels, bits = keys[:, 0], [], []
+    left, levels, bits = keys, [], []
     while len(left):
         size = (len(left) + 63) // 64 * 64
         places = _places(left, len(levels), size)
@@ -60,7 +63,7 @@ def build_shard(lines: pa.Table) -> pa.Table:
         left = left[~alone[places]]
     words = np.concatenate(bits)
     ranks = np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.uint32)[:-1]]).astype("<u4")
-    order = np.argsort(_numbers(keys[:, 0], levels, words, ranks))
+    order = np.argsort(_numbers(keys, levels, words, ranks))
     arrays = [words, ranks, keys[order, 1], lines["n"].to_numpy()[order].astype("<u4"), lines["last"].to_numpy()[order].astype("<i8")]
     names = [field.split()[0] for field in INDEX.split(", ")]
     return pa.table(dict(zip(names, [pa.array([levels], pa.list_(pa.int64())), *(pa.array([a.tobytes()], pa.binary()) for a in arrays)], strict=True)))
@@ -82,7 +85,7 @@ def _numbers(keys: np.ndarray, levels: list[int], words: np.ndarray, ranks: np.n
 def lookup(shard: Row, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In how many documents each line stands (0: not in this shard) and the last of them."""
     array = lambda name, kind: np.frombuffer(shard[name], kind)
-    numbers = _numbers(keys[:, 0], shard["levels"], array("bits", "<u8"), array("ranks", "<u4"))
+    numbers = _numbers(keys, shard["levels"], array("bits", "<u8"), array("ranks", "<u4"))
     found = (numbers >= 0) & (array("fingerprints", "<u8")[numbers] == keys[:, 1])
     return np.where(found, array("counts", "<u4")[numbers], 0), array("last", "<i8")[numbers]
 
@@ -101,6 +104,7 @@ def _marker(documents: DataFrame, shards: list[Row]):
     """A column function from key and text to the numbers of the lines to drop, for lines in these shards."""
     held = documents.sparkSession.sparkContext.broadcast([shard.asDict() for shard in shards])
 
+    @lean
     def marked(ids: pa.Array, texts: pa.Array) -> pa.Array:
         found = [(row, number, key) for row, text in enumerate(texts) for number, key in _line_keys(text.as_py())]
         drops: list[list[int]] = [[] for _ in texts]
@@ -116,6 +120,7 @@ def _marker(documents: DataFrame, shards: list[Row]):
 
 
 @F.arrow_udf(StringType())
+@lean
 def _without(texts: pa.Array, drops: pa.Array) -> pa.Array:
     def kept(text: str, gone: list[int]) -> str:
         return "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone) if gone else text
