@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-#: Each language's dictionary holds the first SAMPLE_CHARS of this many different texts at most, drawn by hash.
+from ledgerflow.llm.workers import lean
+
+#: Each language's dictionary holds SAMPLE_CHARS of this many different texts at most. Texts, and the place in them, are drawn by hash.
 SAMPLE_TEXTS, SAMPLE_CHARS = 200, 1500
 #: Compression levels: the second is slower, finds more in short texts, and decides where the first leaves a narrow margin.
 LEVELS = 6, 12
@@ -38,8 +40,9 @@ def letters(text: str) -> bytes:
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A dictionary for every non-null label, from a bounded sample of its texts."""
     drawn = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
-    rows = labelled.select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text")).where("lang is not null and text != ''")
-    rows = rows.withColumn("at", F.xxhash64("text"))
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("at")).where("lang is not null and text != ''")
+    start = F.pmod("at", F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    rows = rows.withColumn("text", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)))
     chosen = rows.select("lang", "at").distinct().withColumn("nth", drawn).where(F.col("nth") <= SAMPLE_TEXTS).drop("nth")
     sample = rows.join(F.broadcast(chosen), ["lang", "at"]).distinct()
     return {r.lang: letters(" ".join(r.texts)) for r in sample.groupBy("lang").agg(F.sort_array(F.collect_list("text")).alias("texts")).collect()}
@@ -86,6 +89,7 @@ def identifier(documents: DataFrame, model: dict[str, bytes]):
     ready: list[Compressors] = []  # a task's own, so that idle workers hold none
     kind = StructType([StructField("lang", StringType()), StructField("score", DoubleType()), StructField("accepted", BooleanType())])
 
+    @lean
     def predicted(text: pa.Array) -> pa.Array:
         if not ready:
             ready.append(Compressors(shared.value))
