@@ -31,6 +31,9 @@ def replay(t, kinds=("cancel_trip", "switch_room", "room_query"), static_trips=F
                 trips[q.trip_id]["cancel_date"] = q.requested_at.date()
             out[q.seq] = ("accepted", None)
         elif q.kind == "switch_room":
+            if q.trip_id not in trips:
+                out[q.seq] = ("accepted", None)
+                continue
             target = rooms.get(q.target_room_id)
             if q.target_room_id is not None and target is None:
                 out[q.seq] = ("rejected", "unknown room")
