@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import os
+from pyspark.sql import SparkSession
 
 
-def stream_path(path: str) -> str:
-    """A path the streaming file source accepts for ``path``.
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts for ``path``, in whatever file system it is.
 
     The source lists a folder (new files in it are new input). A table stored as one Parquet file is turned into
     a pattern matching exactly that file, so its folder is listed without picking up any other file.
     """
-    if os.path.isfile(path):
-        head, name = os.path.split(path)
-        return os.path.join(head, f"{name[:-1]}[{name[-1]}]")
-    return path
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{path[:-1]}[{path[-1]}]" if files.exists(place) and files.getFileStatus(place).isFile() else path

@@ -29,7 +29,7 @@ def ingest_reports(spark: SparkSession, source: str, sink: str, checkpoint: str,
     reader = spark.readStream.schema(DESK["desk_reports"].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    reports = reader.parquet(stream_path(source)).dropDuplicates(["id"])
+    reports = reader.parquet(stream_path(spark, source)).dropDuplicates(["id"])
     writer = (reports.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     if until_caught_up:

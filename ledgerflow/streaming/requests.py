@@ -1,16 +1,12 @@
-"""The room-service request log served continuously, with the outcomes of the batch run.
-
-Each micro-batch appends its requests to a log table and is served with the batch job. The only state a
-request sees is the trips table (a trip's current hotel is the hotel of its current room), so a batch whose
-seqs all follow the ones already applied is served incrementally: the batch job runs on this batch alone,
-starting from the previous batch's trips snapshot. A batch holding a seq lower than one already applied is
-served by re-running the whole log from the original trips, so that every request takes effect by its own
-seq. The batch's own requests' outcomes are appended, and the trips are written as that batch's snapshot.
-Every write goes to a folder named after the batch id; a batch replayed after a restart skips the folders it
-already committed (those holding a ``_SUCCESS`` marker), so each request appears once and nothing is replaced.
-
-An outcome, once written, is not revised: a request arriving after a higher seq changes the trips state and
-the outcomes of later arrivals, not outcomes already written.
+"""The request log served continuously, with the outcomes of the batch run.
+
+Requests take effect by their ``seq``, in whatever order they arrive. Each micro-batch serves the log again from its own lowest new ``seq`` on,
+starting from the trips as they were before it. Where requests arrive in order that is the micro-batch alone; one that comes late costs
+as much as came after it. What a micro-batch writes replaces all earlier outcomes and trip states from that ``seq`` on: nothing is
+rewritten, and readers leave out what was replaced. So the outcomes always equal those of the batch run over what has arrived.
+
+A request that is delivered again changes nothing. Everything that a micro-batch writes is published at once, so a restart
+neither loses nor repeats a request.
 """
 
 from __future__ import annotations
@@ -18,55 +14,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans.jobs import committed as _committed
-from ledgerflow.plans.travel_requests import process_log
-from ledgerflow.session import scratch_path
+from ledgerflow.plans.jobs import publish, published
+from ledgerflow.plans.travel_requests import history, process_log, switch_decisions
+from ledgerflow.session import scratch_path, stored
+from ledgerflow.sources.tables import TRAVEL, read_tables, table_path
 from ledgerflow.streaming.files import stream_path
-from ledgerflow.sources.tables import TRAVEL, read_table, table_path
 
+#: What each micro-batch adds: its new requests, the outcomes and trip states from its lowest one on, and that one's ``seq``.
+PARTS = {
+    "log": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRAVEL["travel_requests"].schema),
+    "outcomes": "seq long, kind string, status string, result string, batch long",
+    "states": "trip_id long, seq long, room_id long, cancel_date date, batch long",
+    "progress": "batch long, lowest long",
+}
+TABLES = ["travel_trips", "travel_rooms", "travel_account_trips", "travel_accounts", "travel_hotels"]
 
-def serve_requests(spark: SparkSession, root: str, source: str, out: str, checkpoint: str,
-                   files_per_batch: int | None = None, until_caught_up: bool = True):
-    """Serve request files from ``source`` against the tables in ``root``, writing under ``out``.
 
-    ``out/log``, ``out/outcomes`` and ``out/trips`` are partitioned by batch id; the latest trips partition is
-    the current state.
-    """
-    tables = {n: read_table(spark, root, n) for n in
-              ["travel_trips", "travel_rooms", "travel_account_trips", "travel_accounts", "travel_hotels"]}
-    log_root, outcome_root, trips_root = f"{out}/log", f"{out}/outcomes", f"{out}/trips"
-    progress_root = f"{out}/progress"
+def _written(spark: SparkSession, out: str, batches: bool = True) -> dict[str, DataFrame]:
+    """All that finished micro-batches wrote, without what later ones replaced."""
+    records = spark.read.parquet(table_path(f"{out}/batch-*", "-".join(["commit", *sorted(PARTS)]))).distinct().collect() if batches else []
+    paths = {name: [r["path"] for r in records if r["name"] == name] for name in PARTS}
+    parts = {name: spark.read.schema(schema).parquet(*paths[name]) if paths[name] else spark.createDataFrame([], schema) for name, schema in PARTS.items()}
+    valid, replaced_from = [], 2**63 - 1
+    for batch, lowest in sorted(map(tuple, parts["progress"].collect()), reverse=True):
+        valid.append((batch, replaced_from))
+        replaced_from = min(replaced_from, replaced_from if lowest is None else lowest)
+    until = F.broadcast(spark.createDataFrame(valid, "batch long, until long"))
+    return parts | {name: parts[name].join(until, "batch").where("seq < until").drop("batch", "until") for name in ("outcomes", "states")}
 
-    def write_once(df: DataFrame, path: str) -> None:
-        if not _committed(spark, path):
-            df.write.mode("append").parquet(path)
+
+def _trips(given: DataFrame, states: DataFrame) -> DataFrame:
+    """The trips as given, with the last of these states."""
+    last = states.groupBy(F.col("trip_id").alias("id")).agg(F.max_by(F.struct("room_id", "cancel_date"), "seq").alias("state"))
+    now = {c: F.when(F.col("state").isNotNull(), F.col("state")[c]).otherwise(F.col(c)) for c in ("room_id", "cancel_date")}
+    return given.join(last, "id", "left").withColumns(now).select(*given.columns)
+
+
+def serve_requests(spark: SparkSession, root: str, source: str, out: str, checkpoint: str,
+                   files_per_batch: int | None = None, until_caught_up: bool = True):
+    """Serve request files from ``source`` against the tables in ``root``; ``outcomes`` and ``current_trips`` read the results under ``out``."""
+    trips, rooms, links, accounts, hotels = read_tables(spark, root, TABLES).values()
 
     def serve_batch(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{log_root}/batch={batch_id}")
-        arrived = spark.read.schema(TRAVEL["travel_requests"].schema).parquet(f"{log_root}/batch={batch_id}")
+        if published(spark, f"{out}/batch-{batch_id}", PARTS) is not None:
+            return
+        before = _written(spark, out, batch_id > 0)
+        arrived = stored(batch.dropDuplicates(["seq"]).join(before["log"].select("seq"), "seq", "left_anti").select(*batch.columns), "arrived")
         lowest = arrived.agg(F.min("seq")).first()[0]
-        previous = _previous_progress(spark, progress_root, batch_id)
-        in_order = previous is None or lowest is None or previous["max_seq"] is None or lowest > previous["max_seq"]
-        if in_order:
-            start = (tables["travel_trips"] if previous is None
-                     else spark.read.parquet(f"{trips_root}/batch={previous['batch']}"))
-            served = arrived
-        else:
-            start = tables["travel_trips"]
-            served = spark.read.schema(TRAVEL["travel_requests"].schema).parquet(log_root)
-        res = process_log(start, served, tables["travel_rooms"], tables["travel_account_trips"],
-                          tables["travel_accounts"], tables["travel_hotels"])
-        write_once(res["outcomes"].join(arrived.select("seq"), "seq", "left_semi"), f"{outcome_root}/batch={batch_id}")
-        write_once(res["trips"], f"{trips_root}/batch={batch_id}")
-        top = arrived.agg(F.max("seq").alias("max_seq"))
-        if previous is not None and previous["max_seq"] is not None:
-            top = top.select(F.greatest(F.col("max_seq"), F.lit(previous["max_seq"])).alias("max_seq"))
-        write_once(top, f"{progress_root}/batch={batch_id}")
+        since = F.col("seq") >= F.lit(lowest)
+        start = _trips(trips, before["states"].where(~since))
+        served = arrived.unionByName(before["log"].where(since))
+        states = history(start, served, switch_decisions(start, served, rooms, links, accounts)).where("from_seq is not null")
+        number = F.lit(batch_id).cast("long").alias("batch")
+        publish(spark, {
+            "log": arrived,
+            "outcomes": process_log(start, served, rooms, links, accounts, hotels)["outcomes"].select("*", number),
+            "states": states.select("trip_id", F.col("from_seq").alias("seq"), "room_id", "cancel_date", number),
+            "progress": spark.createDataFrame([(batch_id, lowest)], PARTS["progress"]),
+        }, f"{out}/batch-{batch_id}")
 
     reader = spark.readStream.schema(TRAVEL["travel_requests"].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(stream_path(source)).writeStream.foreachBatch(serve_batch).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(stream_path(spark, source)).writeStream.foreachBatch(serve_batch).option("checkpointLocation", checkpoint)
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -75,29 +85,14 @@ def serve_requests(spark: SparkSession, root: str, source: str, out: str, checkp
     return query
 
 
-def _previous_progress(spark: SparkSession, progress_root: str, batch_id: int) -> dict | None:
-    """The latest committed batch before ``batch_id`` and the highest seq applied up to it, or None."""
-    if not _committed_any(spark, progress_root):
-        return None
-    rows = (spark.read.parquet(progress_root).where(F.col("batch") < batch_id)
-            .orderBy(F.col("batch").desc()).limit(1).collect())
-    return None if not rows else {"batch": rows[0]["batch"], "max_seq": rows[0]["max_seq"]}
-
-
-def _committed_any(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def outcomes(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/outcomes").select("seq", "kind", "status", "result")
+    """One row per request that has arrived: seq, kind, status and result."""
+    return _written(spark, out)["outcomes"]
 
 
-def current_trips(spark: SparkSession, out: str) -> DataFrame:
-    snaps = spark.read.parquet(f"{out}/trips")
-    last = snaps.agg(F.max("batch").alias("batch"))
-    return snaps.join(last, "batch", "left_semi").drop("batch")
+def current_trips(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The trips of ``root`` after all requests that have arrived."""
+    return _trips(read_tables(spark, root, TABLES)["travel_trips"], _written(spark, out)["states"])
 
 
 def travel_requests_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from ledgerflow.plans.travel_requests import process_log
@@ -40,47 +41,40 @@ def test_reports_stream_once_per_id_across_restart(spark, data_root):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_requests_stream_equals_batch_run(spark, sf_dir):
-    src = f"{sf_dir}/travel_requests.parquet"
-    feed, files = _split(src, 3, order=[("seq", "ascending")])
-    out = tempfile.mkdtemp(prefix="ledgerflow-out-")
-    ckpt = os.path.join(out, "ckpt")
-    for path, chunk in files[:1]:
-        pq.write_table(chunk, path)
-    requests.serve_requests(spark, sf_dir, feed, os.path.join(out, "res"), ckpt, files_per_batch=1)
-    for path, chunk in files[1:]:
-        pq.write_table(chunk, path)
-    requests.serve_requests(spark, sf_dir, feed, os.path.join(out, "res"), ckpt, files_per_batch=1)
-    got = {r.seq: tuple(r) for r in requests.outcomes(spark, os.path.join(out, "res")).collect()}
-    names = ["travel_trips", "travel_requests", "travel_rooms", "travel_account_trips", "travel_accounts", "travel_hotels"]
-    batch = process_log(*[spark.read.parquet(f"{sf_dir}/{n}.parquet") for n in names])
-    want = {r.seq: tuple(r) for r in batch["outcomes"].collect()}
-    assert got == want
-    trips = requests.current_trips(spark, os.path.join(out, "res"))
+NAMES = ["travel_trips", "travel_requests", "travel_rooms", "travel_account_trips", "travel_accounts", "travel_hotels"]
+
+
+def _same_as_batch(spark, root, res):
+    batch = process_log(*[spark.read.parquet(f"{root}/{n}.parquet") for n in NAMES])
+    got, want = ([tuple(r) for r in df.select("seq", "kind", "status", "result").collect()] for df in (requests.outcomes(spark, res), batch["outcomes"]))
+    assert sorted(got) == sorted(want)
+    trips = requests.current_trips(spark, root, res)
     assert trips.exceptAll(batch["trips"]).count() == 0 and batch["trips"].exceptAll(trips).count() == 0
 
 
+def test_feed_with_late_and_repeated_requests_equals_batch_run(spark, data_root):
+    """The feed's four arrival batches, with a restart after the second and one outcome write stopped half-way."""
+    root = f"{data_root}/sf0.01"
+    feed = pq.read_table(f"{root}/travel_feed.parquet")
+    columns = pq.read_schema(f"{root}/travel_requests.parquet").names
+    folder, out = tempfile.mkdtemp(prefix="ledgerflow-feed-"), tempfile.mkdtemp(prefix="ledgerflow-out-")
+    res, ckpt = os.path.join(out, "res"), os.path.join(out, "ckpt")
+    for numbers in ((1, 2), (3, 4)):
+        for number in numbers:
+            pq.write_table(feed.filter(pc.field("batch") == number).select(columns), os.path.join(folder, f"part-{number}.parquet"))
+        if numbers == (3, 4):
+            leftover = spark.createDataFrame([(1, "room_query", "accepted", "half-written", 2)], requests.PARTS["outcomes"])
+            leftover.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{res}/batch-2/outcomes.parquet")
+        requests.serve_requests(spark, root, folder, res, ckpt, files_per_batch=1)
+    _same_as_batch(spark, root, res)
 
 
-def test_requests_stream_applies_a_late_seq_by_its_own_seq(spark, sf_dir):
-    src = f"{sf_dir}/travel_requests.parquet"
-    table = pq.read_table(src).sort_by([("seq", "ascending")])
+def test_middle_of_the_log_arrives_last(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    table = pq.read_table(f"{root}/travel_requests.parquet").sort_by([("seq", "ascending")])
     n = table.num_rows
-    feed = tempfile.mkdtemp(prefix="ledgerflow-feed-")
-    out = tempfile.mkdtemp(prefix="ledgerflow-out-")
-    res, ckpt = os.path.join(out, "res"), os.path.join(out, "ckpt")
-    # the middle third arrives last
-    pq.write_table(table.slice(0, n // 3), os.path.join(feed, "part-000.parquet"))
-    pq.write_table(table.slice(2 * n // 3, n - 2 * n // 3), os.path.join(feed, "part-001.parquet"))
-    requests.serve_requests(spark, sf_dir, feed, res, ckpt, files_per_batch=1)
-    pq.write_table(table.slice(n // 3, 2 * n // 3 - n // 3), os.path.join(feed, "part-002.parquet"))
-    requests.serve_requests(spark, sf_dir, feed, res, ckpt, files_per_batch=1)
-    names = ["travel_trips", "travel_requests", "travel_rooms", "travel_account_trips", "travel_accounts", "travel_hotels"]
-    batch = process_log(*[spark.read.parquet(f"{sf_dir}/{n}.parquet") for n in names])
-    trips = requests.current_trips(spark, res)
-    assert trips.exceptAll(batch["trips"]).count() == 0 and batch["trips"].exceptAll(trips).count() == 0
-    got = requests.outcomes(spark, res)
-    assert got.count() == got.select("seq").distinct().count() == n
-    late = {r.seq: tuple(r) for r in got.collect() if r.seq in set(table.slice(n // 3, 2 * n // 3 - n // 3).column("seq").to_pylist())}
-    want = {r.seq: tuple(r) for r in batch["outcomes"].collect() if r.seq in late}
-    assert late == want
+    feed, out = tempfile.mkdtemp(prefix="ledgerflow-feed-"), tempfile.mkdtemp(prefix="ledgerflow-out-")
+    for number, (start, end) in enumerate([(0, n // 3), (2 * n // 3, n), (n // 3, 2 * n // 3), (0, 9)]):
+        pq.write_table(table.slice(start, end - start), os.path.join(feed, f"part-{number}.parquet"))
+        requests.serve_requests(spark, root, feed, f"{out}/res", f"{out}/ckpt")
+    _same_as_batch(spark, root, f"{out}/res")
