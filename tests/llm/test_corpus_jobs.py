@@ -303,3 +303,24 @@ def test_licenses(docs, spark):
     found = {(r.doc_id, r.line): r.family for r in licenses.find_licenses(spark.createDataFrame([*rows, (99, None), (98, "")], "doc_id long, text string")).collect()}
     families = ["MIT", "Apache", "GPL"]
     assert {k: v for k, v in found.items() if v != "unknown"} == {(i, 1): families[i % 5] for i in range(60) if i % 5 < 3}
+
+
+def test_wrapped_and_tagged_licenses(docs, spark):
+    """Made-up documents around public notices: wrapped lines, tags, comment marks, a notice deep in a long line, and talk of permission."""
+    rng = random.Random(9)
+    mit = "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and associated documentation files, to deal\nin it without restriction."
+    texts = {
+        1: (f"{invented(rng, 20)}.\n\n{mit}", {(2, "MIT")}),
+        2: ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public\n# License as published by the Free Software Foundation.", {(1, "GPL")}),
+        3: ("SPDX-License-Identifier: MIT", {(0, "MIT")}),
+        4: (f"{invented(rng, 9)}.\r\n \r\nISC License", {(2, "ISC")}),
+        5: (f"{invented(rng, 400)} Licensed under the Apache License, Version 2.0. {invented(rng, 400)}", {(0, "Apache")}),
+        6: ("She asked for permission.", set()),
+        7: ("", set()),
+        8: (None, set()),
+    }
+    rows = [(i, text, "clash", "clash") for i, (text, _) in texts.items()] + [(100 + i, f"{invented(rng, 30)}.\n{invented(rng, 12)}.", "", "") for i in range(200)]
+    schema = "doc_id long, text string, words string, `row` string"
+    found = licenses.find_licenses(spark.createDataFrame([*rows, rows[2]], schema)).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == sorted([(i, *f) for i, (_, wanted) in texts.items() for f in wanted] + [(3, 0, "MIT")])
+    assert licenses.find_licenses(spark.createDataFrame([], schema)).count() == 0
