@@ -77,13 +77,14 @@ def passages(documents: DataFrame, key: str = "doc_id", text: str = "text") -> D
         following = F.get("lines", i + 1)
         return F.when(line.rlike(r"[^\s.!?:;]\s*$") & following.rlike(r"\S"), F.concat_ws(" ", following, F.get("lines", i + 2)))
 
-    lines = lines.select("row", "key", F.explode(F.transform("lines", lambda line, i: F.struct(i.alias("place"), line.alias("line"), below(line, i).alias("below")))).alias("l"))
-    lines = lines.select("row", "key", "l.place", _words(F.col("l.line")).alias("all"), F.slice(_words(F.col("l.below")), 1, OVERLAP).alias("after")).where("size(all) > 0")
+    # The outer forms add no check for empty arrays, which would split all texts once more.
+    lines = lines.select("row", "key", F.explode_outer(F.transform("lines", lambda line, i: F.struct(i.alias("place"), line.alias("line"), below(line, i).alias("below")))).alias("l")).where(F.col("l.line").rlike(r"[\p{L}\p{N}]"))
+    lines = lines.select("row", "key", "l.place", _words(F.col("l.line")).alias("all"), F.slice(_words(F.col("l.below")), 1, OVERLAP).alias("after"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("all") - OVERLAP - 1, F.lit(0)), F.lit(WINDOW - OVERLAP))
     windows = F.transform(starts, lambda start: F.struct(F.slice("all", start + 1, WINDOW).alias("words"), F.lit(None).cast("array<string>").alias("after")))
     end = F.slice("all", F.greatest(F.size("all") - OVERLAP + 1, F.lit(1)), OVERLAP)
     seams = F.slice(F.array(F.struct(F.concat(end, "after").alias("words"), F.col("after"))), 1, F.when(F.size("after") > 0, 1).otherwise(0))
-    return lines.select("row", "key", "place", F.inline(F.concat(windows, seams)))
+    return lines.select("row", "key", "place", F.inline_outer(F.concat(windows, seams)))
 
 
 def _background(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -146,8 +147,9 @@ def find_licenses(documents: DataFrame, key: str = "doc_id", text: str = "text")
     """
     model, level = train(documents, key, text)
     found = model.transform(_with_features(passages(documents, key, text))).where(F.col("prediction") < CLASSES.index("none"))
-    found = found.select("row", "key", "place", "words", "terms", "after", F.concat("after", _pairs(F.col("after"))).alias("terms_after"), F.col("prediction").cast("int").alias("class"), F.array_max(vector_to_array("probability")).alias("probability"))
-    found = found.withColumn("likeness", _likeness("terms"))
+    found = found.select("row", "key", "place", "words", "terms", "after", F.col("prediction").cast("int").alias("class"), F.array_max(vector_to_array("probability")).alias("probability"))
+    # Written first, so that only what the classifier takes for a notice is compared with phrases.
+    found = stored(found, "notices").withColumn("terms_after", F.concat("after", _pairs(F.col("after")))).withColumn("likeness", _likeness("terms"))
     sure = (F.col("probability") >= level) & (F.col("likeness") >= CONFIRMED)
     seam = F.col("after").isNotNull()
     # A notice that stands whole below the seam begins there, not here.
