@@ -26,6 +26,9 @@ from ledgerflow.operators.sequential import admit_under_quota
 
 Tables = dict[str, DataFrame]
 
+#: Links of products to ingredients go to this many tasks at least.
+LINK_TASKS = 200
+
 
 def _rate_totals(feedbacks: DataFrame) -> DataFrame:
     """Per product: sum and count of the non-NULL rates (partially aggregated before the shuffle)."""
@@ -90,19 +93,29 @@ def _supply_chain(t: Tables) -> DataFrame:
     return links, ingr, dist
 
 
+def _rated_chain(t: Tables) -> DataFrame:
+    """Every link of a rated product with the three names and the product's rate totals.
+
+    Nearly every link is a name triple of its own, so a task that sorts and groups links holds all of its share in memory.
+    They are dealt out by ingredient to a fixed number of tasks, which Spark doesn't merge into a few large ones.
+    """
+    links, ingr, dist = _supply_chain(t)
+    prods = t["products"].select(F.col("id").alias("p_id"), F.col("name").alias("product_name"))
+    tasks = max(LINK_TASKS, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (links.join(_rate_totals(t["feedbacks"]), "product_id")
+            .join(prods, F.col("product_id") == F.col("p_id"))
+            .repartition(tasks, "ingredient_id")
+            .join(ingr, F.col("ingredient_id") == F.col("i_id"))
+            .join(dist, F.col("distributor_id") == F.col("d_id")))
+
+
 def mid_rated_supply(t: Tables, lo: float = 5, hi: float = 8) -> DataFrame:
     """(distributor, ingredient, product) name triples whose truncated mean rate lies in [lo, hi].
 
     The mean of a name triple is taken over all feedback of the products behind it, as the joined rows
     would give, from per-product (sum, count) pairs.
     """
-    links, ingr, dist = _supply_chain(t)
-    prods = t["products"].select(F.col("id").alias("p_id"), F.col("name").alias("product_name"))
-    chain = (links.join(_rate_totals(t["feedbacks"]), "product_id")
-             .join(prods, F.col("product_id") == F.col("p_id"))
-             .join(ingr, F.col("ingredient_id") == F.col("i_id"))
-             .join(dist, F.col("distributor_id") == F.col("d_id")))
-    grouped = chain.groupBy("distributor_name", "ingredient_name", "product_name").agg(
+    grouped = _rated_chain(t).groupBy("distributor_name", "ingredient_name", "product_name").agg(
         F.sum("rate_sum").alias("s"), F.sum("rate_n").alias("c"))
     out = grouped.select("distributor_name", "ingredient_name", "product_name",
                          dec_mean6(F.col("s"), F.col("c")).alias("average_rate"))

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerflow.plans import bakery
 
 
@@ -51,3 +53,18 @@ def test_customer_search_rules(spark):
     got = sorted(r.first_name for r in bakery.customer_search(_tables(spark)).collect())
     # Ann: age 30 and 'an' in the name; Bo: phone ends in 11; Cy: phone ending '3z' does not read as a number
     assert got == ["Ann"]
+
+
+def test_mid_rated_supply(spark):
+    got = sorted(tuple(r) for r in bakery.mid_rated_supply(_tables(spark)).collect())
+    # Cake's mean is too low, Bun has no rate, and nobody known delivers Salt
+    assert got == [("D1", "Egg", "Bread", Decimal("7.500000")), ("D1", "Flour", "Bread", Decimal("7.500000")),
+                   ("D1", "Flour", "Pie", Decimal("7.000000"))]
+
+
+def test_links_are_spread_over_many_tasks(spark):
+    t = _tables(spark)
+    t["ingredients"] = spark.range(2000).selectExpr("id", "concat('i', id) AS name", "100L AS distributor_id")
+    t["products_ingredients"] = spark.range(4000).selectExpr("id % 2 + 1 AS product_id", "id div 2 AS ingredient_id")
+    per_task = [r["count"] for r in bakery._rated_chain(t).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) < 100
