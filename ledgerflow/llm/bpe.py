@@ -4,6 +4,8 @@ A word is encoded from left to right. For each of its prefixes there is exactly
 of all vocabulary entries that end there, the one that may follow the last token of what stands before it. Keeping that
 token for every prefix and walking back from the end gives the same ids as merging pairs by rank, in linear time even
 for a word as long as the text.
+
+Most words are short and frequent. The different ones of many texts are merged by rank, all at once.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import ahocorasick
@@ -26,10 +28,10 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: How byte-level tokenizers divide a text into words before they merge bytes.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: No word goes on beyond a space that something other than white space follows.
-_CUT, _NO_CUT = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
-#: A worker remembers the ids of about this many words and pieces of text, each no longer than this many characters.
-REMEMBERED, SHORT = 80_000, 48
+#: About this many characters of text are encoded at once. Words of more bytes than LONGEST are encoded one by one, others this many at a time.
+CHARACTERS, LONGEST, WORDS = 16_000_000, 63, 8192
+#: A worker remembers for this many pairs of tokens whether one may follow the other.
+REMEMBERED = 160_000
 #: Texts are decoded this many at a time, so that few of them are in memory twice.
 AT_ONCE = 500
 
@@ -41,24 +43,6 @@ def _byte_letters() -> dict[str, str]:
     return {chr(b): chr(b) for b in printable} | {chr(256 + i): chr(b) for i, b in enumerate(others)}
 
 
-class _Remembered(dict):
-    """Ids of pieces seen lately: those since the last turnover, and those of the period before."""
-
-    def __init__(self, encode):
-        self.encode, self.older = encode, {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = self.encode(piece)
-        if len(piece) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class Tokenizer:
     """Encodes texts to ids and back as the file's own library does, special tokens in the text included."""
 
@@ -78,10 +62,13 @@ class Tokenizer:
         self.single = {t: i for i, t in self.texts.items() if len(t) == 1}
         self.endings.make_automaton()
         self.follows: dict[tuple[int, int], bool] = {}
+        self.no_token, self.no_merge = max(self.texts) + 1, len(pairs)
+        self.letters = np.array([self.single.get(chr(b), self.no_token) for b in range(256)])
+        self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
+        ranks = sorted((self._pair(a, b), rank) for (a, b), rank in self.merges.items())
+        self.pairs, self.pair_ranks = np.array([*ranks, (np.iinfo(np.int64).max, self.no_merge)], np.int64).T.copy()
         self.bytes = {i: t.encode("latin-1") for i, t in self.texts.items()} | {i: t.encode() for t, i in self.special.items()}
         self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.words = _Remembered(self._word)
-        self.first, self.later = _Remembered(self._piece), _Remembered(lambda piece: self._piece(" " + piece))
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether merging leaves a boundary between these two tokens.
@@ -97,7 +84,7 @@ class Tokenizer:
                 before, y = self.rank[y] + 1, self.halves[y][0]
             else:
                 break
-        if len(self.follows) >= 2 * REMEMBERED:
+        if len(self.follows) >= REMEMBERED:
             self.follows.clear()
         self.follows[a, b] = lasts
         return lasts
@@ -122,15 +109,73 @@ class Tokenizer:
         ids.reverse()
         return ids.tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, WORD.findall(piece)))
+    def _pair(self, a, b):
+        """One number for two tokens."""
+        return a * (self.no_token + 1) + b
+
+    def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        pairs = self._pair(a, b)
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], self.no_merge)
+
+    def _merge(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of words of similar length: in each step, every word merges its pair of lowest rank, of equal ones the left one."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        columns = np.arange(sizes.max() + 1)
+        result = np.full((len(words), len(columns)), self.no_token)
+        result[columns < sizes[:, None]] = self.letters[np.frombuffer(b"".join(words), np.uint8)]
+        tokens, ranks, rows = result.copy(), self._ranks(result[:, :-1], result[:, 1:]), np.arange(len(words))
+        while len(rows):
+            at = ranks.argmin(1)
+            best = ranks[np.arange(len(rows)), at]
+            if (ended := best == self.no_merge).any():
+                result[rows[ended]] = tokens[ended]
+                tokens, ranks, rows, at, best = (x[~ended] for x in (tokens, ranks, rows, at, best))
+            behind, row = columns[:-1] > at[:, None], np.arange(len(rows))
+            tokens[:, :-1] = np.where(behind, tokens[:, 1:], tokens[:, :-1])
+            ranks[:, :-1] = np.where(behind[:, :-1], ranks[:, 1:], ranks[:, :-1])
+            tokens[row, at] = self.merged[best]
+            ranks[row, at] = self._ranks(tokens[row, at], tokens[row, at + 1])
+            row, at = row[at > 0], at[at > 0]
+            ranks[row, at - 1] = self._ranks(tokens[row, at - 1], tokens[row, at])
+        there = result != self.no_token
+        ids, ends = result[there].astype(np.int32).tobytes(), (4 * there.sum(1).cumsum()).tolist()
+        return (ids[start:end] for start, end in zip([0, *ends], ends))
+
+    def _words(self, text: str) -> list[str]:
+        """The words and special tokens of a text."""
+        if self.special and any(s in text for s in self.special):
+            return [word for part in self.special_split.split(text) for word in ([part] if part in self.special else WORD.findall(part))]
+        return WORD.findall(text)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of different words, four bytes each."""
+        coded = [word.encode() for word in words]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        ids = [np.int32(self.special[word]).tobytes() if word in self.special else self._word(word) if size > LONGEST else b"" for word, size in zip(words, sizes.tolist())]
+        short = [i for i in np.argsort(sizes, kind="stable").tolist() if not ids[i]]
+        for start in range(0, len(short), WORDS):
+            alike = short[start : start + WORDS]
+            for i, merged in zip(alike, self._merge([coded[i] for i in alike])):
+                ids[i] = merged
+        return ids
+
+    def encode_all(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each whole text."""
+        words, counts = [pa.array([], pa.string())], [0]
+        for text in texts:
+            words.append(pa.array(self._words(text), pa.string()))
+            counts.append(len(words[-1]))
+        found = pa.concat_arrays(words).dictionary_encode()
+        ids = self._encode_words(found.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        each = pa.ListArray.from_arrays(pa.array([0, *sizes.cumsum()], pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        ends = np.concatenate([[0], sizes[found.indices.to_numpy()].cumsum()])[np.cumsum(counts)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), each.take(found.indices).flatten())
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, four bytes each."""
-        if self.special and any(s in text for s in self.special):
-            return b"".join(np.int32(self.special[part]).tobytes() if part in self.special else self.encode(part) for part in self.special_split.split(text) if part)
-        pieces = _CUT.split(text) if _NO_CUT.search(text) else text.split(" ")
-        return self.first[pieces[0]] + b"".join(map(self.later.__getitem__, pieces[1:]))
+        return self.encode_all([text]).values.to_numpy().tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that form no character give U+FFFD."""
@@ -166,13 +211,15 @@ def codec(spark: SparkSession, file: str | None = None) -> Codec:
 
     def encoded(texts: pa.Array) -> pa.Array:
         pa.default_memory_pool().release_unused()  # what this worker's earlier tasks and batches left
-        encode, values, ends = tokenizer().encode, bytearray(), [0]
+        done, waiting, size = [], [], 0
         for text in texts:
-            if text.is_valid:
-                values += encode(text.as_py())
-            ends.append(len(values) // 4)
-        ids = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(values)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids, mask=texts.is_null())
+            waiting.append(text.as_py() or "")
+            size += len(waiting[-1])
+            if size >= CHARACTERS:
+                done.append(tokenizer().encode_all(waiting))
+                waiting, size = [], 0
+        ids = pa.concat_arrays([*done, tokenizer().encode_all(waiting)])
+        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
     def decoded(ids: pa.Array) -> pa.Array:
         decode = tokenizer().decode

@@ -62,8 +62,21 @@ def test_bpe_equals_the_library():
     assert own.decode(np.array(ids)) == library.decode(ids, skip_special_tokens=False)  # not valid UTF-8
 
 
+def test_bpe_encodes_many_texts_at_once(texts, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_FILE)
+    with open(path, encoding="utf-8") as f:
+        own, library = bpe.Tokenizer(f.read()), Library.from_file(path)
+    texts = [t or "" for t in texts] + ["antidisestablishmentarian" * 9 + " <|endoftext|> the", "漢字" * 40, "x" * 63 + " " + "y" * 64]
+    one_by_one, word = [], own._word
+    monkeypatch.setattr(own, "_word", lambda w: one_by_one.append(w) or word(w))
+    monkeypatch.setattr(bpe, "WORDS", 50)
+    assert own.encode_all(texts).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert one_by_one and all(len(w.encode()) > 63 for w in one_by_one)  # short words are merged together
+
+
 def test_bpe_columns(spark, docs, texts, empty, monkeypatch):
     monkeypatch.setattr(bpe, "AT_ONCE", 3)
+    monkeypatch.setattr(bpe, "CHARACTERS", 1000)
     encode, decode, both, checked = bpe.codec(spark)
     rows = by_id(docs.select("doc_id", encode("text").alias("ids"), decode(encode("text")).alias("back"), both("text").alias("both"), checked("text").alias("checked")))
     assert all(rows[i].back == t for i, t in enumerate(texts)) and rows[0].ids is None and rows[1].ids == []
